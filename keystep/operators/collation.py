@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keystep.functions.records import quoted
+from keystep.workers import ship_package
 
 
 @F.pandas_udf(T.StringType())
@@ -36,6 +37,7 @@ def collation_key_collisions(df: DataFrame, column: str) -> DataFrame:
     Rows are first counted per exact spelling (map-side partial aggregation), so
     the Python normaliser sees each distinct spelling once, not each row.
     """
+    ship_package(df.sparkSession)
     spellings = df.groupBy(quoted(column).alias("_s")).agg(F.count(F.lit(1)).alias("_rows")).where(
         F.col("_s").isNotNull()
     )
