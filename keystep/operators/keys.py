@@ -86,7 +86,9 @@ class KeyRanges:
         if self.count == 0:
             return F.lit(None).cast("bigint")
         offset = key_ordinal(col, self.data_type) - F.lit(self.low).cast(_WIDE)
-        return F.floor(offset / F.lit(self.step).cast(_WIDE)).cast("bigint")
+        step = F.lit(self.step).cast(_WIDE)
+        # Exact floor division: the remainder is taken off first, so the quotient is whole.
+        return ((offset - F.pmod(offset, step)) / step).cast("bigint")
 
     def start(self, range_id: Column) -> Column:
         if self.count == 0:

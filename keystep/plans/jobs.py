@@ -395,3 +395,185 @@ def add_column_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
         min_width=3,
     )
     return read_batches(spark, run.path).select(F.col("batch_dir").cast("bigint").alias("batch"), "value")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return, for tests of the jobs.
+
+LEADING_INDEX_COLUMNS_SQL = """
+SELECT table_name, column_name, list_sort(list(DISTINCT key_name)) AS key_names,
+       bool_or(non_unique = 0) AS is_unique
+FROM index_catalog WHERE seq_in_index = 1
+GROUP BY table_name, column_name
+"""
+
+INDEX_EXTENSION_STEPS_SQL = """
+WITH idx AS (
+  SELECT table_name, key_name, list(column_name ORDER BY seq_in_index) AS cols
+  FROM (SELECT DISTINCT table_name, key_name, seq_in_index, column_name FROM index_catalog)
+  GROUP BY table_name, key_name
+), steps AS (
+  SELECT table_name, key_name, cols, unnest(range(1, len(cols))) AS k FROM idx
+)
+SELECT table_name, key_name, CAST(k + 1 AS INTEGER) AS step, list_sort(cols[1:k]) AS prefix,
+       cols[k + 1] AS next_column
+FROM steps
+"""
+
+ACCOUNT_AND_TIME_BOUNDS_SQL = """
+SELECT min(account_id) AS min_key, max(account_id) AS max_key,
+       min(seen_at) AS min_seen_at, max(seen_at) AS max_seen_at
+FROM view_log
+"""
+
+ACCOUNT_RANGE_OF_ROWS_SQL = """
+WITH b AS (
+  SELECT CAST(min(account_id) AS HUGEINT) AS lo,
+         greatest(1, (CAST(max(account_id) AS HUGEINT) - min(account_id) + 15) // 16) AS step
+  FROM view_log
+)
+SELECT account_id,
+       CAST((account_id - lo) // step AS BIGINT) AS range_id,
+       CAST(lo + ((account_id - lo) // step) * step AS BIGINT) AS range_start,
+       CAST(lo + ((account_id - lo) // step + 1) * step AS BIGINT) AS range_end
+FROM view_log, b
+"""
+
+SEEN_AT_RANGE_OF_ROWS_SQL = """
+WITH b AS (
+  SELECT CAST(min(epoch_us(seen_at)) AS HUGEINT) AS lo,
+         greatest(1, (CAST(max(epoch_us(seen_at)) AS HUGEINT) - min(epoch_us(seen_at)) + 15) // 16) AS step
+  FROM view_log
+)
+SELECT seen_at,
+       CAST((epoch_us(seen_at) - lo) // step AS BIGINT) AS range_id,
+       make_timestamp(CAST(lo + ((epoch_us(seen_at) - lo) // step) * step AS BIGINT)) AS range_start,
+       make_timestamp(CAST(lo + ((epoch_us(seen_at) - lo) // step + 1) * step AS BIGINT)) AS range_end
+FROM view_log, b
+"""
+
+ACCOUNT_RANGE_COUNTS_SQL = """
+WITH b AS (
+  SELECT CAST(min(account_id) AS HUGEINT) AS lo, CAST(max(account_id) AS HUGEINT) AS hi,
+         greatest(1, (CAST(max(account_id) AS HUGEINT) - min(account_id) + 15) // 16) AS step
+  FROM view_log
+), r AS (
+  SELECT unnest(range(0, CAST((hi - lo) // step + 1 AS BIGINT))) AS range_id FROM b WHERE lo IS NOT NULL
+), t AS (
+  SELECT CAST((account_id - lo) // step AS BIGINT) AS range_id,
+         count(DISTINCT account_id) AS distinct_keys, count(*) AS row_count
+  FROM view_log, b WHERE account_id IS NOT NULL GROUP BY 1
+)
+SELECT r.range_id, CAST(lo + r.range_id * step AS BIGINT) AS range_start,
+       CAST(lo + (r.range_id + 1) * step AS BIGINT) AS range_end,
+       coalesce(t.distinct_keys, 0) AS distinct_keys, coalesce(t.row_count, 0) AS row_count
+FROM r CROSS JOIN b LEFT JOIN t ON t.range_id = r.range_id
+"""
+
+DISTINCT_ITEM_IDS_SQL = "SELECT DISTINCT item_id FROM view_log WHERE item_id IS NOT NULL"
+
+ACCOUNT_POSITIONS_SQL = """
+SELECT account_id, row_number() OVER (ORDER BY account_id NULLS FIRST) - 1 AS position
+FROM (SELECT DISTINCT account_id FROM view_log)
+"""
+
+ITEM_BATCH_OF_ROWS_SQL = """
+SELECT item_id, (dense_rank() OVER (ORDER BY item_id NULLS FIRST) - 1) // 1000 AS batch FROM view_log
+"""
+
+STOCK_ITEM_BATCH_RECORDS_SQL = """
+WITH r AS (
+  SELECT item_id, (row_number() OVER (ORDER BY item_id) - 1) // 1000 AS b
+  FROM (SELECT DISTINCT item_id FROM stock_counts WHERE item_id IS NOT NULL)
+), w AS (SELECT length(CAST(max(b) AS VARCHAR)) AS width FROM r)
+SELECT item_id, lpad(CAST(b AS VARCHAR), CAST(width AS INTEGER), '0') AS batch_dir, '{"item_id":' || item_id || '}' AS value
+FROM r, w
+"""
+
+ACCOUNT_KEY_RECORDS_SQL = """
+SELECT DISTINCT account_id, '{"account_id":' || account_id || '}' AS value
+FROM view_log WHERE account_id IS NOT NULL
+"""
+
+SEEN_AT_KEY_RECORDS_SQL = """
+SELECT DISTINCT seen_at, '{"seen_at":"' || strftime(seen_at, '%Y-%m-%dT%H:%M:%S') || '"}' AS value
+FROM view_log WHERE seen_at IS NOT NULL
+"""
+
+SKU_KEY_RECORDS_SQL = """
+SELECT DISTINCT sku, CAST(json_object('sku', sku) AS VARCHAR) AS value FROM stock_counts WHERE sku IS NOT NULL
+"""
+
+ACCOUNT_RANGE_ROWS_SQL = "SELECT * FROM view_log WHERE account_id >= 10000000 AND account_id < 10001000"
+
+LARGE_AMOUNT_ROWS_SQL = "SELECT * FROM view_log WHERE amount >= 250.5"
+
+SEEN_BEFORE_MARCH_ROWS_SQL = "SELECT * FROM view_log WHERE seen_at < TIMESTAMP '2016-03-01 00:00:00'"
+
+LOW_ITEM_LATE_ROWS_SQL = """
+SELECT * FROM view_log WHERE item_id <= 500040 AND seen_at > TIMESTAMP '2016-10-01 12:00:00'
+"""
+
+VIEW_LOG_WITH_TEXT_TIMES_SQL = """
+SELECT account_id, strftime(seen_at, '%Y-%m-%dT%H:%M:%S') AS seen_at, item_id, session_key, action, amount,
+       status, referrer, strftime(logged_at, '%Y-%m-%dT%H:%M:%S') AS logged_at
+FROM view_log
+"""
+
+DECEMBER_TUPLES_SQL = """
+SELECT DISTINCT account_id, seen_at, item_id FROM view_log
+WHERE account_id IS NOT NULL AND seen_at >= TIMESTAMP '2016-12-01' AND seen_at < TIMESTAMP '2017-01-01'
+"""
+
+TUPLES_AFTER_JUNE_SQL = """
+SELECT DISTINCT account_id, seen_at, item_id FROM view_log
+WHERE account_id IS NOT NULL AND seen_at > TIMESTAMP '2016-06-01 00:00:00'
+"""
+
+ITEM_ACCOUNT_PAIRS_SQL = "SELECT DISTINCT item_id, account_id FROM view_log WHERE item_id IS NOT NULL"
+
+SKU_STORE_DAY_TUPLES_SQL = """
+SELECT DISTINCT sku, store_code, counted_on FROM stock_counts WHERE sku IS NOT NULL
+"""
+
+SERVER_ERROR_TUPLES_SQL = """
+SELECT DISTINCT seen_at, account_id, status FROM view_log WHERE seen_at IS NOT NULL AND status >= 500
+"""
+
+ACCOUNT_TIME_MICROS_RECORDS_SQL = """
+SELECT DISTINCT account_id, seen_at,
+       '{"account_id":' || account_id || ',"seen_at":'
+       || coalesce('"' || strftime(seen_at, '%Y-%m-%dT%H:%M:%S.%f') || '"', 'null') || '}' AS value
+FROM view_log WHERE account_id IS NOT NULL
+"""
+
+SKU_SPELLING_COLLISIONS_SQL = """
+SELECT lower(trim(nfc_normalize(sku), ' ')) AS folded, list_sort(list(DISTINCT sku)) AS variants,
+       count(*) AS row_count
+FROM stock_counts GROUP BY 1 HAVING count(DISTINCT sku) >= 2
+"""
+
+RUN_FOLDER_STATUS_SQL = """
+WITH p AS (
+  SELECT string_split(path, '/') AS parts, size_bytes, modified_at FROM run_files WHERE starts_with(path, 'runs/')
+), f AS (
+  SELECT parts[2] AS run_name,
+         CASE WHEN len(parts) > 3 AND regexp_full_match(parts[3], '[0-9]{3,}') THEN CAST(parts[3] AS INTEGER) END AS batch,
+         CASE WHEN len(parts) > 3 AND regexp_full_match(parts[3], '[0-9]{3,}') THEN array_to_string(parts[4:], '/')
+              ELSE array_to_string(parts[3:], '/') END AS inner_path,
+         size_bytes, modified_at
+  FROM p
+), g AS (
+  SELECT run_name, batch,
+         coalesce(bool_or(inner_path = '_SUCCESS'), false) AS committed,
+         count(*) FILTER (WHERE NOT contains(inner_path, '/') AND starts_with(inner_path, 'part-')) AS data_files,
+         coalesce(sum(size_bytes) FILTER (WHERE NOT contains(inner_path, '/') AND starts_with(inner_path, 'part-')), 0)
+           AS data_bytes,
+         count(*) FILTER (WHERE starts_with(inner_path, '_temporary/')) AS attempt_files,
+         max(modified_at) AS folder_last, bool_or(NOT contains(inner_path, '/')) AS has_direct
+  FROM f GROUP BY run_name, batch
+), r AS (SELECT run_name, max(modified_at) AS run_last FROM f GROUP BY run_name)
+SELECT g.run_name, batch, committed, data_files, CAST(data_bytes AS BIGINT) AS data_bytes, attempt_files,
+       CASE WHEN batch IS NULL THEN run_last ELSE folder_last END AS last_modified
+FROM g JOIN r USING (run_name) WHERE batch IS NOT NULL OR has_direct
+"""
