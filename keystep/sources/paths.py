@@ -32,6 +32,12 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"the output path {path} already exists; give a new one")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` (and its parents)."""
+    p, fs = _path(spark, path)
+    fs.mkdirs(p)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Recursively delete a scratch folder this library created earlier in the same run."""
     p, fs = _path(spark, path)
