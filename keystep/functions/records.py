@@ -57,14 +57,15 @@ def _trimmed(value: Column) -> Column:
     return F.regexp_replace(value, r"^[ \t\r]+|[ \t\r]+$", "")
 
 
-def is_single_json_object(text: Column) -> Column:
+def is_single_json_object(text: Column, parsed: Column | None = None) -> Column:
     """True when the text is exactly one JSON object with nothing after it.
 
     ``try_parse_json`` ignores anything after the first value, so the text is
     also wrapped as ``[text]`` and ``[text,text]``: only a single complete value
     gives arrays of exactly one and two elements.
     """
-    parsed = F.try_parse_json(text)
+    if parsed is None:
+        parsed = F.try_parse_json(text)
     return (
         parsed.isNotNull()
         & F.schema_of_variant(parsed).startswith("OBJECT<")
@@ -77,9 +78,8 @@ def _json_path(name: str) -> str:
     return "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
-def _typed_field(field_value: Column, data_type: T.DataType) -> tuple[Column, Column]:
-    """(well_typed, value) for one present, non-null variant field."""
-    kind = F.schema_of_variant(field_value)
+def _typed_field(field_value: Column, kind: Column, data_type: T.DataType) -> tuple[Column, Column]:
+    """(well_typed, value) for one present, non-null variant field of the given variant ``kind``."""
     if isinstance(data_type, _INTEGER_TYPES):
         value = F.try_variant_get(field_value, "$", data_type.simpleString())
         return (kind == "BIGINT") & value.isNotNull(), value
@@ -115,16 +115,29 @@ def validate_key_lines(lines: DataFrame, schema: T.StructType, value_column: str
     ``reason`` (NULL for a valid record, else ``not_object``, ``missing_field`` or
     ``bad_value``, the first that applies; NULL for blank lines) and one typed
     column per schema field, prefixed ``_f_``. Extra JSON fields are ignored.
+
+    Each expensive step (trim, parse, field extraction) is its own projection
+    and is referenced several times, so Catalyst computes it once per line
+    instead of inlining it into every consumer.
     """
-    text = _trimmed(F.col(value_column))
-    parsed = F.try_parse_json(text)
+    keep = [quoted(c) for c in lines.columns]
+    trimmed = lines.select(*keep, _trimmed(F.col(value_column)).alias("_text"))
+    parsed = trimmed.select(*keep, "_text", F.try_parse_json("_text").alias("_v"))
+    fields = parsed.select(
+        *keep,
+        (F.col("_text") == "").alias("blank"),
+        is_single_json_object(F.col("_text"), F.col("_v")).alias("_object"),
+        *[F.variant_get(F.col("_v"), _json_path(f.name), "variant").alias(f"_fv{i}") for i, f in enumerate(schema.fields)],
+    )
+    kinds = fields.select("*", *[F.schema_of_variant(f"_fv{i}").alias(f"_k{i}") for i in range(len(schema.fields))])
     present, typed_ok, values = [], [], []
-    for field in schema.fields:
-        fv = F.variant_get(parsed, _json_path(field.name), "variant")
-        ok, value = _typed_field(fv, field.dataType)
+    for i, field in enumerate(schema.fields):
+        fv = F.col(f"_fv{i}")
+        ok, value = _typed_field(fv, F.col(f"_k{i}"), field.dataType)
+        real = fv.isNotNull() & ~F.is_variant_null(fv)
         present.append(fv.isNotNull())
-        typed_ok.append(F.is_variant_null(fv) | F.coalesce(ok, F.lit(False)))
-        values.append(F.when(fv.isNotNull() & ~F.is_variant_null(fv), value).cast(field.dataType).alias("_f_" + field.name))
+        typed_ok.append(~real | F.coalesce(ok, F.lit(False)))
+        values.append(F.when(real, value).cast(field.dataType).alias("_f_" + field.name))
 
     def all_of(conds: list[Column]) -> Column:
         out = F.lit(True)
@@ -132,14 +145,22 @@ def validate_key_lines(lines: DataFrame, schema: T.StructType, value_column: str
             out = out & c
         return out
 
-    blank = text == ""
     reason = (
-        F.when(blank, F.lit(None).cast("string"))
-        .when(~is_single_json_object(text), F.lit(NOT_OBJECT))
+        F.when(F.col("blank"), F.lit(None).cast("string"))
+        .when(~F.col("_object"), F.lit(NOT_OBJECT))
         .when(~all_of(present), F.lit(MISSING_FIELD))
         .when(~all_of(typed_ok), F.lit(BAD_VALUE))
     )
-    return lines.select("*", blank.alias("blank"), reason.alias("reason"), *values)
+    return kinds.select(*keep, "blank", reason.alias("reason"), *values)
+
+
+def _rows_where(df: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
+    """The rows where ``keep`` holds, projected to ``columns``.
+
+    Written as a generator rather than a filter so the optimizer does not push
+    the condition below the projections and recompute them inside it.
+    """
+    return df.select(F.inline(F.filter(F.array(F.struct(*columns)), lambda _: keep)))
 
 
 def key_set_from_lines(lines: DataFrame, schema: T.StructType, value_column: str = "value") -> DataFrame:
@@ -148,15 +169,17 @@ def key_set_from_lines(lines: DataFrame, schema: T.StructType, value_column: str
     Repeated lines give repeated rows.
     """
     checked = validate_key_lines(lines, schema, value_column)
-    return checked.where(~F.col("blank") & F.col("reason").isNull()).select(
-        *[F.col("_f_" + f.name).alias(f.name) for f in schema.fields]
+    return _rows_where(
+        checked,
+        ~F.col("blank") & F.col("reason").isNull(),
+        [F.col("_f_" + f.name).alias(f.name) for f in schema.fields],
     )
 
 
 def quarantine_key_lines(lines: DataFrame, schema: T.StructType, value_column: str = "value") -> DataFrame:
     """The non-blank lines that are not valid records, with the ``reason`` for each."""
     checked = validate_key_lines(lines, schema, value_column)
-    return checked.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+    return _rows_where(checked, F.col("reason").isNotNull(), [quoted(c) for c in lines.columns] + [F.col("reason")])
 
 
 def from_json_records(df: DataFrame, column: str, schema: T.StructType) -> DataFrame:
