@@ -51,7 +51,13 @@ def extend_keys(
     missing = [c for c in key_cols + [column] if c not in table.columns]
     if missing:
         raise ValueError(f"the table has no column {missing}")
-    tally = keys.groupBy(*[quoted(c) for c in key_cols + list(carry)]).agg(F.count(F.lit(1)).alias("_copies"))
+    # The tally is checkpointed: its size decides the join, and the key set (often
+    # parsed from text) is then read once, not once for the size and once to join.
+    tally = (
+        keys.groupBy(*[quoted(c) for c in key_cols + list(carry)])
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .checkpoint()
+    )
     renamed = [f"_t{i}" for i in range(len(key_cols))]
     pairs = table.select(*[quoted(k).alias(r) for k, r in zip(key_cols, renamed)], quoted(column).alias("_new"))
     cond = null_safe_condition(tally, pairs, zip(key_cols, renamed))
@@ -76,7 +82,7 @@ def restrict_keys(df: DataFrame, values: DataFrame, column: str, broadcast_keys:
     """
     if len(values.columns) != 1:
         raise ValueError("values must have exactly one column")
-    wanted = values.select(quoted(values.columns[0]).alias("_want")).distinct()
+    wanted = values.select(quoted(values.columns[0]).alias("_want")).distinct().checkpoint()
     if wanted.count() <= broadcast_keys:
         wanted = F.broadcast(wanted)
     return df.join(wanted, quoted(column).eqNullSafe(F.col("_want")), "left_semi")
