@@ -18,6 +18,8 @@ from keystep.functions.records import quoted
 
 # Key tallies up to this many distinct tuples are broadcast to the table scan.
 BROADCAST_KEYS = 2_000_000
+# A key tuple with more distinct table values than this is split over several join tasks.
+HOT_KEY_VALUES = 1_000_000
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Iterable[tuple[str, str]]) -> Column:
@@ -37,6 +39,7 @@ def extend_keys(
     column: str,
     carry: Sequence[str] = (),
     broadcast_keys: int = BROADCAST_KEYS,
+    hot_values: int = HOT_KEY_VALUES,
 ) -> DataFrame:
     """Add ``column`` to every key record: one row per record and distinct matching value.
 
@@ -67,7 +70,7 @@ def extend_keys(
         # the de-duplication then shuffles on all columns, which spreads hot keys.
         matched = pairs.join(F.broadcast(tally), cond, "inner").select(*out_cols).distinct()
     else:
-        matched = pairs.distinct().join(tally, cond, "inner").select(*out_cols)
+        matched = _salted_join(pairs.distinct(), tally, key_cols, renamed, hot_values).select(*out_cols)
     return matched.select(
         *[quoted(c) for c in keys.columns],
         F.col("_new").alias(column),
@@ -75,6 +78,44 @@ def extend_keys(
     ).drop("_copy")
 
 
+def _salted_join(
+    pairs: DataFrame, tally: DataFrame, key_cols: list[str], renamed: list[str], hot_values: int
+) -> DataFrame:
+    """Shuffle join of distinct table pairs to key tallies, exact under skew.
+
+    Key tuples holding more than ``hot_values`` distinct values (at most
+    rows / hot_values of them, so a bounded broadcast) get ``s`` salts each,
+    ``s = ceil(values / hot_values)``: their pairs spread over ``s`` tasks by a
+    hash of the added value, and their tally row is repeated once per salt.
+    Other keys use salt 0. Every pair still meets its tally row exactly once.
+    """
+    counts = pairs.groupBy(*renamed).agg(F.count(F.lit(1)).alias("_n"))
+    hot = (
+        counts.where(F.col("_n") > hot_values)
+        .select(*[F.col(r).alias("_h" + r) for r in renamed], F.ceil(F.col("_n") / hot_values).cast("int").alias("_salts"))
+        .checkpoint()
+    )
+    hot_b = F.broadcast(hot)
+    on_pairs = null_safe_condition(pairs, hot, [(r, "_h" + r) for r in renamed])
+    salted_pairs = pairs.join(hot_b, on_pairs, "left").select(
+        *renamed,
+        "_new",
+        F.when(F.col("_salts").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64("_new"), F.col("_salts")))
+        .cast("int")
+        .alias("_salt"),
+    )
+    on_tally = null_safe_condition(tally, hot, [(k, "_h" + r) for k, r in zip(key_cols, renamed)])
+    salted_tally = tally.join(hot_b, on_tally, "left").select(
+        *[quoted(c) for c in tally.columns],
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("_tsalt"),
+    )
+    cond = null_safe_condition(salted_tally, salted_pairs, zip(key_cols, renamed)) & (
+        F.col("_tsalt") == F.col("_salt")
+    )
+    return salted_tally.join(salted_pairs, cond, "inner")
+
+
 def restrict_keys(df: DataFrame, values: DataFrame, column: str, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """Semi-join: the rows of ``df`` whose ``column`` equals (null-safely) a value in ``values``.
 

@@ -114,7 +114,16 @@ def test_extend_keys_without_broadcast_gives_the_same(spark, visits):
     keys = spark.createDataFrame([(0, dt.datetime(2016, 5, 1, 10)), (2, None), (2, None)], "account bigint, seen timestamp_ntz")
     a = sorted(map(tuple, extend_keys(keys, visits, "item").collect()), key=str)
     b = sorted(map(tuple, extend_keys(keys, visits, "item", broadcast_keys=0).collect()), key=str)
-    assert a == b and len(a) == 4
+    c = sorted(map(tuple, extend_keys(keys, visits, "item", broadcast_keys=0, hot_values=1).collect()), key=str)
+    assert a == b == c and len(a) == 4
+
+
+def test_salted_extension_splits_hot_keys_exactly(spark):
+    table = spark.range(0, 3000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
+    keys = spark.createDataFrame([(0,), (0,), (1,), (None,)], "k bigint")
+    want = sorted(map(tuple, extend_keys(keys, table, "v").collect()))
+    got = sorted(map(tuple, extend_keys(keys, table, "v", broadcast_keys=0, hot_values=7).collect()))
+    assert got == want and len(got) == 3000
 
 
 def test_restrict_keys_null_matches_null(spark, visits):
