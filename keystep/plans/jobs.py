@@ -42,7 +42,7 @@ from keystep.operators.keys import key_quantile_ranges as quantile_ranges
 from keystep.operators.keys import range_key_counts as range_counts
 from keystep.operators.ranking import assign_batches as tag_batches
 from keystep.operators.ranking import rank_keys as rank
-from keystep.plans.walk import add_column, dump_records, first_column, index_walk
+from keystep.plans.walk import add_column, dump_records, first_column, index_walk, snapshot_walk
 from keystep.sources.keysets import read_batches, read_key_set as read_key_folder, write_batches as write_batch_folders
 from keystep.sources.keysets import write_key_set
 from keystep.sources.paths import scratch_path
@@ -252,6 +252,19 @@ def index_walk_dump(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dump_records(walk, scratch_path(spark, "index_walk_dump")).drop("value")
 
 
+def live_table_snapshot_dump(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct (account_id, seen_at, item_id) of view_log as of one insert-time high-water mark,
+    dumped; rows logged after the mark (still arriving) are left out of the whole walk."""
+    walk, _ = snapshot_walk(
+        table(spark, sf_dir, "view_log"),
+        ["account_id", "seen_at", "item_id"],
+        "logged_at",
+        catalog=table(spark, sf_dir, "index_catalog"),
+        table_name="view_log",
+    )
+    return dump_records(walk, scratch_path(spark, "live_table_snapshot_dump")).drop("value")
+
+
 def incremental_walk_since(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct (account_id, seen_at, item_id) seen in December 2016: a recurring increment."""
     return index_walk(
@@ -525,6 +538,11 @@ SELECT DISTINCT account_id, seen_at, item_id FROM view_log
 WHERE account_id IS NOT NULL AND seen_at >= TIMESTAMP '2016-12-01' AND seen_at < TIMESTAMP '2017-01-01'
 """
 
+SNAPSHOT_TUPLES_SQL = """
+SELECT DISTINCT account_id, seen_at, item_id FROM view_log
+WHERE account_id IS NOT NULL AND logged_at <= (SELECT max(logged_at) FROM view_log)
+"""
+
 TUPLES_AFTER_JUNE_SQL = """
 SELECT DISTINCT account_id, seen_at, item_id FROM view_log
 WHERE account_id IS NOT NULL AND seen_at > TIMESTAMP '2016-06-01 00:00:00'

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from keystep.functions.records import json_record, quoted
 from keystep.operators.catalog import require_extension, require_index_order, require_leading_column
-from keystep.operators.filters import filter_all
+from keystep.operators.filters import condition, filter_all
 from keystep.operators.joins import extend_keys
 from keystep.operators.keys import default_partitions, is_rangeable, key_ranges, field_type
 from keystep.operators.ranking import assign_batches
@@ -101,6 +101,30 @@ def index_walk(
     return filter_all(rows, filters).distinct()
 
 
+def snapshot_walk(
+    table: DataFrame,
+    columns: Sequence[str],
+    inserted_at: str,
+    as_of: object | None = None,
+    filters: Iterable[Filter] = (),
+    catalog: DataFrame | None = None,
+    table_name: str | None = None,
+) -> tuple[DataFrame, object]:
+    """:func:`index_walk` over one consistent snapshot of a table that keeps receiving rows.
+
+    Rows are taken only up to a high-water mark of the insert-time column
+    ``inserted_at`` (given, or the greatest value when the walk starts), so rows
+    inserted while the walk runs are left out of every step alike. Returns the
+    walk and the mark used, which the next incremental run starts after.
+    """
+    if as_of is None:
+        as_of = table.agg(F.max(quoted(inserted_at))).first()[0]
+    if as_of is None:
+        return index_walk(table.limit(0), columns, filters, catalog, table_name), None
+    snapshot = table.where(condition(table, inserted_at, "<=", as_of))
+    return index_walk(snapshot, columns, filters, catalog, table_name), as_of
+
+
 def stepwise_walk(
     first_keys: DataFrame,
     columns: Sequence[str],

@@ -16,7 +16,7 @@ from keystep.operators.filters import filter_all, filter_number, filter_range, f
 from keystep.operators.joins import extend_keys, restrict_keys
 from keystep.operators.keys import bucket_keys, distinct_keys, key_bounds, range_key_counts
 from keystep.operators.ranking import assign_batches, rank_keys
-from keystep.plans.walk import add_column, index_walk
+from keystep.plans.walk import add_column, index_walk, snapshot_walk
 from keystep.sources.keysets import read_batches, read_key_set, write_batches, write_key_set
 
 VISITS_SCHEMA = "account bigint, seen timestamp_ntz, item bigint"
@@ -269,3 +269,14 @@ def test_add_column_batches_and_skips(spark, visits, scratch):
     assert run.written == ["001"]
     got = sorted(json.loads(r.value)["item"] for r in read_batches(spark, run.path).collect())
     assert got == [103, 104, 104]
+
+
+def test_snapshot_walk_leaves_out_rows_inserted_later(spark):
+    rows = spark.createDataFrame(
+        [(1, 10, dt.datetime(2016, 1, 1)), (2, 20, dt.datetime(2016, 1, 2)), (3, 30, dt.datetime(2016, 1, 3))],
+        "a bigint, b bigint, logged timestamp_ntz",
+    )
+    walk, mark = snapshot_walk(rows, ["a", "b"], "logged", as_of=dt.datetime(2016, 1, 2))
+    assert sorted(map(tuple, walk.collect())) == [(1, 10), (2, 20)] and mark == dt.datetime(2016, 1, 2)
+    latest, mark = snapshot_walk(rows, ["a", "b"], "logged")
+    assert latest.count() == 3 and mark == dt.datetime(2016, 1, 3)

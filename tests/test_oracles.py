@@ -34,6 +34,7 @@ CASES = [
     (jobs.write_key_set_micros, jobs.ACCOUNT_TIME_MICROS_RECORDS_SQL),
     (jobs.collation_key_collisions, jobs.SKU_SPELLING_COLLISIONS_SQL),
     (jobs.run_batch_status, jobs.RUN_FOLDER_STATUS_SQL),
+    (jobs.live_table_snapshot_dump, jobs.SNAPSHOT_TUPLES_SQL),
 ]
 
 
