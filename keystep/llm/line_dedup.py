@@ -112,7 +112,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4) ->
     stays = lambda line: ~F.coalesce(F.array_contains("common", line_hash(line)), F.lit(False))
     return (
         docs.select("doc_id", _lines().alias("lines"))
-        .join(found, F.col("doc_id").eqNullSafe(F.col("held_by")), "left")
+        .join(found.hint("merge"), F.col("doc_id").eqNullSafe(F.col("held_by")), "left")
         .select("doc_id", "lines", F.when(F.col("common").isNull(), F.col("lines")).otherwise(F.filter("lines", stays)).alias("kept"))
         .select(
             "doc_id",

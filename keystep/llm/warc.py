@@ -116,7 +116,7 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, date:
     shared = written(shared.agg(F.max("page_id").alias("latest"), F.count("*").alias("n")).where("n > 1 AND latest IS NOT NULL").drop("n"), "shared-payloads")
     records = (
         pages.select(F.col("page_id"), F.col("url").cast("string").alias("url"), payload.alias("html"), *key)
-        .join(shared, ["sha1", "size"], "left")
+        .join(shared.hint("merge"), ["sha1", "size"], "left")
         .select(
             F.col("page_id").cast("string"),
             "url",
