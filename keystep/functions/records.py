@@ -20,7 +20,7 @@ NOT_OBJECT = "not_object"
 MISSING_FIELD = "missing_field"
 BAD_VALUE = "bad_value"
 
-_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 _INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -183,14 +183,16 @@ def quarantine_key_lines(lines: DataFrame, schema: T.StructType, value_column: s
 
 
 def from_json_records(df: DataFrame, column: str, schema: T.StructType) -> DataFrame:
-    """Expand a column of JSON records into typed columns; invalid records become NULL rows.
+    """Expand a column of JSON records into typed columns; an invalid one fails the job.
 
-    Other columns are kept. Timestamps are parsed from ISO text as in key sets.
+    Other columns are kept. NULL and blank text gives NULLs. Timestamps are parsed from ISO
+    text as in key sets. To keep going past invalid records, use :func:`key_set_from_lines`.
     """
     checked = validate_key_lines(df, schema, column)
     keep = [quoted(c) for c in df.columns if c != column]
+    invalid = F.raise_error(F.concat(F.lit("invalid record ("), F.col("reason"), F.lit("): "), quoted(column)))
     return checked.select(
-        *keep, *[F.when(F.col("reason").isNull(), F.col("_f_" + f.name)).alias(f.name) for f in schema.fields]
+        *keep, *[F.when(F.col("reason").isNull(), F.col("_f_" + f.name)).otherwise(invalid).alias(f.name) for f in schema.fields]
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 # Full ISO 8601 date with optional time, fraction of 1 to 6 digits and offset.
 # Groups: 1 date, 2 time, 3 fraction, 4 offset ("Z" or +HH:MM / -HH:MM).
 ISO_TIMESTAMP_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 PRECISIONS = ("seconds", "micros")

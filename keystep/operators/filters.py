@@ -57,15 +57,15 @@ def number_literal(value: int | float | decimal.Decimal) -> Column:
 
 
 def _iso(value: dt.date | dt.datetime | str) -> str:
+    """``value`` as zone-less text in UTC; a bare date is midnight, an offset is taken off."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value.strip())
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat(sep=" ")
     if isinstance(value, dt.date):
         return value.isoformat() + " 00:00:00"
-    if isinstance(value, str):
-        text = value.strip()
-        return text + " 00:00:00" if len(text) == _ISO_DATE_ONLY else text
     raise TypeError(f"not a date or time: {value!r}")
 
 
@@ -78,7 +78,7 @@ def time_literal(value: dt.date | dt.datetime | str, data_type: T.DataType) -> C
             return F.lit(value.isoformat()).cast("date")
     text = _iso(value)
     if isinstance(data_type, T.TimestampType):
-        return F.lit(text + ("" if text.endswith("Z") or "+" in text[10:] else "Z")).cast("timestamp")
+        return F.lit(f"{text}Z").cast("timestamp")
     return F.lit(text).cast("timestamp_ntz")
 
 

@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 
 from keystep.functions.records import quoted
 
-# Key tallies up to this many distinct tuples are broadcast to the table scan.
-BROADCAST_KEYS = 2_000_000
-# A key tuple with more distinct table values than this is split over several join tasks.
-HOT_KEY_VALUES = 1_000_000
-
 
 def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Iterable[tuple[str, str]]) -> Column:
     """AND of ``left_name <=> right_name`` over pairs of distinctly named columns."""
@@ -38,8 +33,6 @@ def extend_keys(
     table: DataFrame,
     column: str,
     carry: Sequence[str] = (),
-    broadcast_keys: int = BROADCAST_KEYS,
-    hot_values: int = HOT_KEY_VALUES,
 ) -> DataFrame:
     """Add ``column`` to every key record: one row per record and distinct matching value.
 
@@ -47,6 +40,9 @@ def extend_keys(
     ``carry`` columns (such as a batch number that depends on the keys) pass
     through. A NULL in ``column`` is one value; a key without a match gives no
     row; a record repeated k times gives its rows k times.
+
+    Spark chooses the join from the sides' sizes. The table's rows are de-duplicated
+    after the join, by a shuffle on all columns, so the join may split a hot key.
     """
     key_cols = [c for c in keys.columns if c not in carry]
     if column in keys.columns:
@@ -54,23 +50,13 @@ def extend_keys(
     missing = [c for c in key_cols + [column] if c not in table.columns]
     if missing:
         raise ValueError(f"the table has no column {missing}")
-    # The tally is checkpointed: its size decides the join, and the key set (often
-    # parsed from text) is then read once, not once for the size and once to join.
-    tally = (
-        keys.groupBy(*[quoted(c) for c in key_cols + list(carry)])
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .checkpoint()
-    )
+    tally = keys.groupBy(*[quoted(c) for c in key_cols + list(carry)]).agg(F.count(F.lit(1)).alias("_copies"))
     renamed = [f"_t{i}" for i in range(len(key_cols))]
     pairs = table.select(*[quoted(k).alias(r) for k, r in zip(key_cols, renamed)], quoted(column).alias("_new"))
     cond = null_safe_condition(tally, pairs, zip(key_cols, renamed))
     out_cols = [quoted(c) for c in key_cols + list(carry)] + ["_copies", "_new"]
-    if tally.count() <= broadcast_keys:
-        # Each task restricts its table rows to the requested keys before any shuffle;
-        # the de-duplication then shuffles on all columns, which spreads hot keys.
-        matched = pairs.join(F.broadcast(tally), cond, "inner").select(*out_cols).distinct()
-    else:
-        matched = _salted_join(pairs.distinct(), tally, key_cols, renamed, hot_values).select(*out_cols)
+    # Without this shuffle of its own, the de-duplication would keep each key's rows in one task.
+    matched = pairs.join(tally, cond, "inner").select(*out_cols).repartition(*out_cols).distinct()
     return matched.select(
         *[quoted(c) for c in keys.columns],
         F.col("_new").alias(column),
@@ -78,52 +64,12 @@ def extend_keys(
     ).drop("_copy")
 
 
-def _salted_join(
-    pairs: DataFrame, tally: DataFrame, key_cols: list[str], renamed: list[str], hot_values: int
-) -> DataFrame:
-    """Shuffle join of distinct table pairs to key tallies, exact under skew.
-
-    Key tuples holding more than ``hot_values`` distinct values (at most
-    rows / hot_values of them, so a bounded broadcast) get ``s`` salts each,
-    ``s = ceil(values / hot_values)``: their pairs spread over ``s`` tasks by a
-    hash of the added value, and their tally row is repeated once per salt.
-    Other keys use salt 0. Every pair still meets its tally row exactly once.
-    """
-    counts = pairs.groupBy(*renamed).agg(F.count(F.lit(1)).alias("_n"))
-    hot = (
-        counts.where(F.col("_n") > hot_values)
-        .select(*[F.col(r).alias("_h" + r) for r in renamed], F.ceil(F.col("_n") / hot_values).cast("int").alias("_salts"))
-        .checkpoint()
-    )
-    hot_b = F.broadcast(hot)
-    on_pairs = null_safe_condition(pairs, hot, [(r, "_h" + r) for r in renamed])
-    salted_pairs = pairs.join(hot_b, on_pairs, "left").select(
-        *renamed,
-        "_new",
-        F.when(F.col("_salts").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64("_new"), F.col("_salts")))
-        .cast("int")
-        .alias("_salt"),
-    )
-    on_tally = null_safe_condition(tally, hot, [(k, "_h" + r) for k, r in zip(key_cols, renamed)])
-    salted_tally = tally.join(hot_b, on_tally, "left").select(
-        *[quoted(c) for c in tally.columns],
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("_tsalt"),
-    )
-    cond = null_safe_condition(salted_tally, salted_pairs, zip(key_cols, renamed)) & (
-        F.col("_tsalt") == F.col("_salt")
-    )
-    return salted_tally.join(salted_pairs, cond, "inner")
-
-
-def restrict_keys(df: DataFrame, values: DataFrame, column: str, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+def restrict_keys(df: DataFrame, values: DataFrame, column: str) -> DataFrame:
     """Semi-join: the rows of ``df`` whose ``column`` equals (null-safely) a value in ``values``.
 
     ``values`` has one column. A row appears once however often its value repeats.
     """
     if len(values.columns) != 1:
         raise ValueError("values must have exactly one column")
-    wanted = values.select(quoted(values.columns[0]).alias("_want")).distinct().checkpoint()
-    if wanted.count() <= broadcast_keys:
-        wanted = F.broadcast(wanted)
+    wanted = values.select(quoted(values.columns[0]).alias("_want")).distinct()
     return df.join(wanted, quoted(column).eqNullSafe(F.col("_want")), "left_semi")

@@ -204,7 +204,9 @@ def key_quantile_ranges(df: DataFrame, key: str, ranges: int = 16, accuracy: int
     schema = "range_id int, range_start {t}, range_end {t}, row_count bigint".format(t=data_type.simpleString())
     if row["lo"] is None:
         return spark.createDataFrame([], schema)
-    cuts = list(row["cuts"])
+    # The quantiles are computed as doubles; the least key from each on is a key again.
+    exact = keys.agg(*[F.min(F.when(c >= F.lit(cut), c)).alias(f"c{i}") for i, cut in enumerate(row["cuts"])]).first()
+    cuts = [row["hi"] if cut is None else cut for cut in exact]
     end = key_ordinal(F.lit(row["hi"]).cast(data_type), data_type) + 1
     counted = keys.groupBy(threshold_index(c, cuts).alias("range_id")).agg(F.count(F.lit(1)).alias("row_count"))
     starts = [row["lo"]] + cuts

@@ -25,8 +25,8 @@ from keystep.operators.catalog import require_extension, require_index_order, re
 from keystep.operators.filters import condition, filter_all
 from keystep.operators.joins import extend_keys
 from keystep.operators.keys import default_partitions, is_rangeable, key_ranges, field_type
-from keystep.operators.ranking import assign_batches
-from keystep.sources.keysets import write_batches
+from keystep.operators.ranking import assign_batches, batch_width
+from keystep.sources.keysets import batch_dir, write_batches, write_key_set
 from keystep.sources.paths import refuse_existing
 
 Filter = tuple[str, str, object]
@@ -175,7 +175,8 @@ def add_column(
     after filtering, NULL first. ``skip_batches`` leaves out batches (already
     committed by an earlier run) before any lookup, keeping the numbering. The
     extension is :func:`extend_keys` against ``table`` unless ``extend`` (for
-    example a database lookup) is given.
+    example a database lookup) is given. With ``extend``, the batches committed before a
+    failure stay, and ``skip_batches`` of another run leaves them out.
     """
     if catalog is not None:
         require_extension(catalog, table_name, keys.columns, column)
@@ -186,10 +187,14 @@ def add_column(
     rows = batched.rows
     if skip:
         rows = rows.where(~F.col("batch").isin(skip))
-    if extend is None:
-        extended = extend_keys(rows, table, column, carry=["batch"])
-    else:
-        extended = extend(rows, column)
     remaining = [b for b in range(batched.count) if b not in set(skip)]
+    if extend is not None:
+        # Lookups are slow and can fail, so each batch is looked up, written and committed by itself.
+        rows, width = rows.checkpoint(), batch_width(batched.count, min_width)
+        names = [batch_dir(b, width) for b in remaining]
+        for b, name in zip(remaining, names):
+            write_key_set(extend(rows.where(F.col("batch") == b).drop("batch"), column), f"{path}/{name}")
+        return BatchRun(path, batched.count, names)
+    extended = extend_keys(rows, table, column, carry=["batch"])
     written = write_batches(extended, path, batched.count, batches=remaining, min_width=min_width)
     return BatchRun(path, batched.count, written)

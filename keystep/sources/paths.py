@@ -45,15 +45,15 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a local temporary folder only if none is set."""
+    """The session's checkpoint folder; only a local session may go without setting one."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root:
         return root
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        # Only a session without a shared checkpoint folder (a local or test
-        # session) gets a machine-local one.
+        if not sc.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="keystep-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

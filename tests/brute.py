@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import re
 
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?$")
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?")
 
 
 def _no_duplicates(pairs):
@@ -18,7 +18,7 @@ def _no_duplicates(pairs):
 
 def parse_time(text: str) -> dt.datetime | None:
     """UTC wall-clock time of full ISO text, or None."""
-    m = ISO.match(text)
+    m = ISO.fullmatch(text)
     if not m:
         return None
     y, mo, d, h, mi, s, frac, off = m.groups()

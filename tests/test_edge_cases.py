@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keystep.functions.records import key_set_from_lines, quarantine_key_lines, to_json_records
-from keystep.functions.timestamps import format_timestamps, parse_timestamps
+from keystep.functions.records import from_json_records, key_set_from_lines, quarantine_key_lines, to_json_records
+from keystep.functions.timestamps import format_timestamps, parse_iso_timestamp, parse_timestamps
 from keystep.operators.filters import filter_all, filter_number, filter_range, filter_time
 from keystep.operators.joins import extend_keys, restrict_keys
-from keystep.operators.keys import bucket_keys, distinct_keys, key_bounds, range_key_counts
+from keystep.operators.keys import bucket_keys, distinct_keys, key_bounds, key_quantile_ranges, range_key_counts
 from keystep.operators.ranking import assign_batches, rank_keys
-from keystep.plans.walk import add_column, index_walk, snapshot_walk
+from keystep.plans.walk import add_column, first_column, index_walk, snapshot_walk
 from keystep.sources.keysets import read_batches, read_key_set, write_batches, write_key_set
 
 VISITS_SCHEMA = "account bigint, seen timestamp_ntz, item bigint"
@@ -110,20 +110,39 @@ def test_extend_keys_keeps_repeats_and_nulls(spark, visits):
         extend_keys(keys, visits, "account")
 
 
-def test_extend_keys_without_broadcast_gives_the_same(spark, visits):
-    keys = spark.createDataFrame([(0, dt.datetime(2016, 5, 1, 10)), (2, None), (2, None)], "account bigint, seen timestamp_ntz")
-    a = sorted(map(tuple, extend_keys(keys, visits, "item").collect()), key=str)
-    b = sorted(map(tuple, extend_keys(keys, visits, "item", broadcast_keys=0).collect()), key=str)
-    c = sorted(map(tuple, extend_keys(keys, visits, "item", broadcast_keys=0, hot_values=1).collect()), key=str)
-    assert a == b == c and len(a) == 4
+@pytest.fixture()
+def small_partitions(spark):
+    """Broadcasts are off, and a join partition of a few KB counts as skewed."""
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _final_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
 
 
-def test_salted_extension_splits_hot_keys_exactly(spark):
-    table = spark.range(0, 3000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
-    keys = spark.createDataFrame([(0,), (0,), (1,), (None,)], "k bigint")
-    want = sorted(map(tuple, extend_keys(keys, table, "v").collect()))
-    got = sorted(map(tuple, extend_keys(keys, table, "v", broadcast_keys=0, hot_values=7).collect()))
-    assert got == want and len(got) == 3000
+def test_hot_keys_are_split_in_joins(spark, small_partitions):
+    n = 40_000
+    table = spark.range(0, n, 1, 8).select(F.when(F.col("id") % 4 > 0, 7).otherwise(F.col("id")).alias("k"), F.col("id").alias("v"))
+    keys = spark.createDataFrame([(7,), (7,), (8,), (None,)], "k bigint")
+    extended = extend_keys(keys, table, "v")
+    assert sorted(map(tuple, extended.collect())) == sorted([(7, i) for i in range(n) if i % 4] * 2 + [(8, 8)])
+    assert "skew=true" in _final_plan(extended)
+    kept = restrict_keys(table, keys, "k")
+    assert len(kept.collect()) == n * 3 // 4 + 1 and "skew=true" in _final_plan(kept)
+    batched = assign_batches(table.select("k"), "k", 100).rows
+    assert {r.batch for r in batched.collect() if r.k == 7} == {0} and "skew=true" in _final_plan(batched)
 
 
 def test_restrict_keys_null_matches_null(spark, visits):
@@ -149,14 +168,12 @@ def test_rank_and_batches_null_first(spark):
     )
 
 
-def test_rank_does_not_depend_on_partitions_or_broadcast(spark):
+def test_rank_does_not_depend_on_partitions(spark):
     df = spark.range(0, 5000).select(((F.col("id") * 7919) % 3001).alias("k"))
     a = sorted(map(tuple, rank_keys(df, "k", partitions=1).collect()))
     b = sorted(map(tuple, rank_keys(df, "k", partitions=13).collect()))
     assert a == b == [(i, i) for i in range(3001)]
-    small = assign_batches(df, "k", 100)
-    salted = assign_batches(df, "k", 100, broadcast_rows=0, hot_rows=1)
-    assert sorted(map(tuple, small.rows.collect())) == sorted(map(tuple, salted.rows.collect()))
+    assert all(r.batch == r.k // 100 for r in assign_batches(df, "k", 100).rows.collect())
 
 
 def test_sort_column_required_for_several_columns(visits):
@@ -280,3 +297,75 @@ def test_snapshot_walk_leaves_out_rows_inserted_later(spark):
     assert sorted(map(tuple, walk.collect())) == [(1, 10), (2, 20)] and mark == dt.datetime(2016, 1, 2)
     latest, mark = snapshot_walk(rows, ["a", "b"], "logged")
     assert latest.count() == 3 and mark == dt.datetime(2016, 1, 3)
+
+
+def test_times_with_offsets_are_compared_in_utc(spark):
+    for kind in ("timestamp", "timestamp_ntz"):
+        df = spark.sql(f"SELECT {kind} '2016-05-01 08:30:00' AS t")
+        for text, after in (("2016-05-01T10:00:00+02:00", True), ("2016-05-01 04:00:00-05:00", False), ("2016-05-01T08:29:59Z", True)):
+            assert filter_time(df, "t", ">", text).count() == after
+
+
+def test_times_that_end_in_a_line_break_are_refused(spark):
+    df = spark.createDataFrame([("2016-05-01\n",), ("2016-05-01T10:00:00\n",), ("2016-05-01",)], "t string")
+    assert [r[0] is None for r in df.select(parse_iso_timestamp(F.col("t"))).collect()] == [True, True, False]
+
+
+def test_quantile_cuts_of_very_large_keys_are_keys(spark):
+    df = spark.range(0, 4000).select((F.lit(2**60) + F.col("id") * 77).alias("k"))
+    rows = sorted(key_quantile_ranges(df, "k", 16).collect())
+    assert {r.range_start for r in rows} <= {2**60 + i * 77 for i in range(4000)} and sum(r.row_count for r in rows) == 4000
+
+
+def test_invalid_records_fail_the_job(spark):
+    df = spark.createDataFrame([('{"a":1}',), ('{"a":',)], "value string")
+    schema = T.StructType([T.StructField("a", T.LongType())])
+    assert from_json_records(df.limit(1), "value", schema).first().a == 1
+    with pytest.raises(Exception, match="invalid record"):
+        from_json_records(df, "value", schema).collect()
+
+
+CATALOG = [("visits", "walk", i, c, 1) for i, c in enumerate(["account", "seen", "item"], 1)]
+
+
+def test_dumps_are_refused_before_anything_is_written(spark, visits, scratch):
+    catalog = spark.createDataFrame(CATALOG, "table_name string, key_name string, seq_in_index int, column_name string, non_unique int")
+    index = {"catalog": catalog, "table_name": "visits"}
+    keys, out = distinct_keys(visits, "account"), f"{scratch}/out"
+    for refused in (
+        lambda: first_column(visits, "seen", out, **index),
+        lambda: add_column(keys, visits, "item", out, **index),
+        lambda: index_walk(visits, ["account", "item"], **index),
+        lambda: index_walk(visits, ["account"], catalog=catalog, table_name="unknown"),
+    ):
+        with pytest.raises(ValueError):
+            refused()
+    assert not os.path.exists(out)
+    os.mkdir(out)
+    for refused in (lambda: first_column(visits, "account", out, **index), lambda: add_column(keys, visits, "seen", out, **index)):
+        with pytest.raises(FileExistsError):
+            refused()
+    assert os.listdir(out) == []
+
+
+def test_batches_before_a_failure_stay_committed(spark, visits, scratch):
+    def look_up(keys, column):
+        if keys.where("account = 7").count():
+            raise ConnectionError("the source went away")
+        return extend_keys(keys, visits, column)
+
+    out = f"{scratch}/out"
+    with pytest.raises(ConnectionError):
+        add_column(distinct_keys(visits, "account"), visits, "item", out, every=1, extend=look_up)
+    assert sorted(os.listdir(out)) == ["0", "1"] and all(os.path.exists(f"{out}/{b}/_SUCCESS") for b in "01")
+
+
+def test_staged_batches_have_few_files(spark, scratch, monkeypatch):
+    from keystep.sources import keysets
+
+    monkeypatch.setattr(keysets, "delete_own", lambda *_: None)
+    staged = f"{scratch}/staged"
+    monkeypatch.setattr(keysets, "scratch_path", lambda *_: staged)
+    rows = spark.range(0, 4000, 1, 8).select("id", (F.col("id") % 50).alias("batch"))
+    keysets.write_batches(rows, f"{scratch}/out", 50)
+    assert sum(f.endswith(".parquet") for _, _, files in os.walk(staged) for f in files) == 50

@@ -98,7 +98,8 @@ def test_extend_keys(spark, tables):
 def test_rows_for_key_set(spark, tables):
     sf, kl, view = tables
     wanted = {k[0] for k in brute.key_set(_lines(kl, jobs.ACCOUNTS), ACCOUNT)}
-    assert jobs.rows_for_key_set(spark, sf).count() == sum(1 for r in view if r["account_id"] in wanted)
+    got = collections.Counter(repr(sorted(r.asDict().items())) for r in jobs.rows_for_key_set(spark, sf).collect())
+    assert got == collections.Counter(repr(sorted(r.items())) for r in view if r["account_id"] in wanted)
 
 
 def test_key_set_walk(spark, tables):
