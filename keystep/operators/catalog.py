@@ -11,10 +11,13 @@ followed by C.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keystep.functions.records import quoted
+
 
 def index_columns(catalog: DataFrame) -> DataFrame:
     """One row per index: ``table_name``, ``key_name``, ``non_unique`` and ``columns`` in index order."""
@@ -27,6 +30,38 @@ def index_columns(catalog: DataFrame) -> DataFrame:
     )
 
 
+def walk_step_sizes(catalog: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """What each step of each index of ``tables`` costs: the choice of an index rests on it.
+
+    One row per index and step ``k``: ``table_name``, ``key_name``, ``step``, ``column_name``;
+    ``tuples``, the distinct tuples of the index's first ``k`` columns whose first one isn't NULL
+    (the next step's lookups); ``widest``, the most of them that share their first ``k - 1`` columns.
+    """
+    sizes = []
+    for index in index_columns(catalog).where(F.col("table_name").isin(*tables)).collect():
+        names = [f"c{i}" for i in range(len(index.columns))]
+        columns = [quoted(c).alias(n) for c, n in zip(index.columns, names)]
+        # Each step's tuples are the groups of the next one's, so the table is read once.
+        tuples = tables[index.table_name].select(*columns).where("c0 IS NOT NULL").distinct()
+        for step in range(len(names), 0, -1):
+            groups = tuples.groupBy(*names[: step - 1]).agg(F.count(F.lit(1)).alias("n"))
+            sizes.append(
+                groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tuples"), F.coalesce(F.max("n"), F.lit(0)).alias("widest")).select(
+                    F.lit(index.table_name).alias("table_name"),
+                    F.lit(index.key_name).alias("key_name"),
+                    F.lit(step).alias("step"),
+                    F.lit(index.columns[step - 1]).alias("column_name"),
+                    "tuples",
+                    "widest",
+                )
+            )
+            tuples = groups.drop("n")
+    if not sizes:
+        schema = "table_name string, key_name string, step int, column_name string, tuples bigint, widest bigint"
+        return catalog.sparkSession.createDataFrame([], schema)
+    return reduce(DataFrame.unionAll, sizes)
+
+
 def leading_index_columns(catalog: DataFrame) -> DataFrame:
     """Per table, each column that leads some index, the names of those indexes and uniqueness."""
     first = catalog.where(F.col("seq_in_index") == 1).select("table_name", "column_name", "key_name", "non_unique")

@@ -27,6 +27,7 @@ from keystep.operators.catalog import (
     leading_index_columns as leading_columns,
     require_extension,
     require_index_order,
+    walk_step_sizes as step_sizes,
 )
 from keystep.operators.collation import collation_key_collisions as collisions
 from keystep.operators.filters import filter_all as keep_all
@@ -308,6 +309,12 @@ def index_walk_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dump_records(walk, scratch_path(spark, "index_walk_errors")).drop("value")
 
 
+def walk_step_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many key tuples each step of each index of view_log and stock_counts yields."""
+    tables = {name: table(spark, sf_dir, name) for name in ("view_log", "stock_counts")}
+    return step_sizes(table(spark, sf_dir, "index_catalog"), tables)
+
+
 # Key sets
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from keystep.functions.records import from_json_records, key_set_from_lines, quarantine_key_lines, to_json_records
 from keystep.functions.timestamps import format_timestamps, parse_iso_timestamp, parse_timestamps
+from keystep.operators.catalog import walk_step_sizes
 from keystep.operators.filters import filter_all, filter_number, filter_range, filter_time
 from keystep.operators.joins import extend_keys, restrict_keys
 from keystep.operators.keys import bucket_keys, distinct_keys, key_bounds, key_quantile_ranges, range_key_counts
@@ -369,3 +370,11 @@ def test_staged_batches_have_few_files(spark, scratch, monkeypatch):
     rows = spark.range(0, 4000, 1, 8).select("id", (F.col("id") % 50).alias("batch"))
     keysets.write_batches(rows, f"{scratch}/out", 50)
     assert sum(f.endswith(".parquet") for _, _, files in os.walk(staged) for f in files) == 50
+
+
+def test_walk_step_sizes(spark, visits):
+    catalog = spark.createDataFrame([*CATALOG, ("other", "x", 1, "y", 1)], "table_name string, key_name string, seq_in_index int, column_name string, non_unique int")
+    got = sorted(tuple(r)[2:] for r in walk_step_sizes(catalog, {"visits": visits}).collect())
+    assert got == [(1, "account", 4, 4), (2, "seen", 5, 2), (3, "item", 6, 2)]
+    assert [tuple(r)[4:] for r in walk_step_sizes(catalog, {"visits": visits.limit(0)}).collect()] == [(0, 0)] * 3
+    assert walk_step_sizes(catalog, {"absent": visits}).count() == 0
