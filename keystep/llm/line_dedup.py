@@ -98,17 +98,17 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4) ->
     """
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int").alias("batch")
     staged = scratch_path(docs.sparkSession, "line-batches")
-    counted = _document_hashes(docs, batch).groupBy("batch", *HASH).agg(F.count("*").alias("n_docs"))
-    counted.write.partitionBy("batch").parquet(staged)
-    arrived = docs.sparkSession.read.schema("hash bigint, hash2 bigint, n_docs bigint, batch int").parquet(staged)
+    # The texts are split and hashed once, for the runs and for finding the common lines again.
+    _document_hashes(docs, F.col("doc_id").alias("held_by"), batch).write.partitionBy("batch").parquet(staged)
+    arrived = docs.sparkSession.read.schema(f"held_by {docs.schema['doc_id'].dataType.simpleString()}, hash bigint, hash2 bigint, batch int").parquet(staged)
     runs = LineRuns(docs.sparkSession, min_docs)
     for n in range(batches):
-        runs.add(arrived.where(F.col("batch") == n).drop("batch"))
+        runs.add(arrived.where(F.col("batch") == n).groupBy(*HASH).agg(F.count("*").alias("n_docs")))
     common = written(runs.common_lines(), "all-common-lines")
-    delete_own(docs.sparkSession, staged)
 
-    found = _document_hashes(docs, F.col("doc_id").alias("held_by")).join(common, HASH)
+    found = arrived.join(common, HASH)
     found = written(found.groupBy("held_by").agg(F.collect_set(F.struct(*HASH)).alias("common")), "documents-with-common-lines")
+    delete_own(docs.sparkSession, staged)
     stays = lambda line: ~F.coalesce(F.array_contains("common", line_hash(line)), F.lit(False))
     return (
         docs.select("doc_id", _lines().alias("lines"))
