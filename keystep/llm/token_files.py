@@ -9,7 +9,10 @@ index for every ``row_group`` documents, and a Bloom filter on ``doc_id``; a rea
 from __future__ import annotations
 
 import os
+import re
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +25,18 @@ from keystep.sources.paths import refuse_existing
 from keystep.workers import ship_package
 
 #: Distinct words whose ids one worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
+_RUN_OF_SPACE = re.compile(r" (?=\s|\Z)")
 _encoders: dict[str, WordEncoder] = {}
 
 
+def _packed(ids: list[int]) -> bytes:
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
 def _byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in a byte-level vocabulary: itself for
     visible Latin-1 characters, and the next free one from U+0100 on for the others."""
@@ -34,43 +45,52 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encodes with a byte-level tokenizer, each distinct word once.
 
     Such a tokenizer never joins a word with the space and word that follow, so a text's ids are
-    those of its words, each taken with the space before it.
+    those of its words, each taken with the space before it. As a dictionary, it holds the ids of
+    the words met so far, as little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model, self.letters = self.tokenizer.model, _byte_letters()
-        self.known: dict[str, bytes] = {}
+        self.space = self.letters[ord(" ")]
 
     def _direct(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _word(self, word: str) -> bytes:
-        if (ids := self.known.get(word)) is None:
-            if word.isalpha():
-                spelled = f" {word}".encode().decode("latin-1").translate(self.letters)
-                ids = np.array([t.id for t in self.model.tokenize(spelled)], "<u4").tobytes()
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _tokenize(self, word: str, before: str = "") -> bytes:
+        """The ids of a word that the tokenizer doesn't split, behind ``before`` as it is spelled."""
+        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        return _packed([t.id for t in self.model.tokenize(before + spelled)])
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha():
+            ids = self._tokenize(word, self.space)
+        elif word[-1] in ",.;:!?" and word[:-1].isalpha():
+            ids = self[word[:-1]] + self._tokenize(word[-1])
+        else:
+            line, _, rest = word.partition("\n")
+            if rest.isalpha() and line and not line[-1].isspace():
+                # A single line break is a word of its own, and the next one has no space.
+                ids = self[line] + self._tokenize("", self.letters[ord("\n")]) + self._tokenize(rest)
             else:
                 ids = self._direct(f" {word}")
-            if len(self.known) < REMEMBERED_WORDS:
-                self.known[word] = ids
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        first, *words = text.split(" ")
-        if not all(words) or any(w[0].isspace() for w in words):
+        """The ids of a whole text."""
+        if _RUN_OF_SPACE.search(text):
             return self._direct(text)  # runs of white space make words of their own
-        found = list(map(self.known.get, words))
-        if None in found:
-            found = [self._word(w) if ids is None else ids for w, ids in zip(words, found)]
-        return self._direct(first) + b"".join(found)
+        first, *words = text.split(" ")
+        return self._direct(first) + b"".join(map(self.__getitem__, words))
 
 
 def write_token_files(
