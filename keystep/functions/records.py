@@ -9,6 +9,8 @@ runs in the JVM through Spark's variant functions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -163,16 +165,18 @@ def _rows_where(df: DataFrame, keep: Column, columns: list[Column]) -> DataFrame
     return df.select(F.inline(F.filter(F.array(F.struct(*columns)), lambda _: keep)))
 
 
-def key_set_from_lines(lines: DataFrame, schema: T.StructType, value_column: str = "value") -> DataFrame:
-    """The valid records among ``lines`` as typed rows; blank and invalid lines are left out.
+def key_set_from_lines(
+    lines: DataFrame, schema: T.StructType, value_column: str = "value", carry: Sequence[str] = ()
+) -> DataFrame:
+    """The valid records among ``lines`` as typed rows; blank, NULL and invalid lines are left out.
 
-    Repeated lines give repeated rows.
+    Repeated lines give repeated rows. Columns of ``lines`` named in ``carry`` come first.
     """
     checked = validate_key_lines(lines, schema, value_column)
     return _rows_where(
         checked,
         ~F.col("blank") & F.col("reason").isNull(),
-        [F.col("_f_" + f.name).alias(f.name) for f in schema.fields],
+        [quoted(c) for c in carry] + [F.col("_f_" + f.name).alias(f.name) for f in schema.fields],
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystep.functions.records import quoted
+from keystep.functions.timestamps import to_epoch_micros
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Iterable[tuple[str, str]]) -> Column:
@@ -73,3 +74,26 @@ def restrict_keys(df: DataFrame, values: DataFrame, column: str) -> DataFrame:
         raise ValueError("values must have exactly one column")
     wanted = values.select(quoted(values.columns[0]).alias("_want")).distinct()
     return df.join(wanted, quoted(column).eqNullSafe(F.col("_want")), "left_semi")
+
+
+def restore_times(keys: DataFrame, table: DataFrame, time: str) -> DataFrame:
+    """The distinct key tuples of ``table`` that the records of ``keys`` stand for, with exact times.
+
+    Key sets written to the second have lost the fractions of column ``time``. A record with a whole
+    second therefore stands for all rows within that second, and one with a fraction only for rows
+    of exactly that time. All other columns of ``keys`` must be equal; NULL matches NULL and nothing else.
+    """
+    names = [f"_k{i}" for i in range(len(keys.columns))]
+    micros = to_epoch_micros(quoted(time))
+    second = micros - F.pmod(micros, F.lit(1_000_000))
+    wanted = keys.distinct().select(
+        *[quoted(c).alias(n) for c, n in zip(keys.columns, names)], micros.alias("_time"), second.alias("_second")
+    )
+    rows = table.select(*[quoted(c) for c in keys.columns])
+    match = second.eqNullSafe(F.col("_second")) & (
+        (F.col("_time") == F.col("_second")) | F.col("_time").eqNullSafe(micros)
+    )
+    others = [(c, n) for c, n in zip(keys.columns, names) if c != time]
+    if others:
+        match = null_safe_condition(rows, wanted, others) & match
+    return rows.join(wanted, match, "left_semi").distinct()

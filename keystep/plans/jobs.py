@@ -2,7 +2,7 @@
 
 Each job takes a ``SparkSession`` and the folder holding the tables as
 ``NAME.parquet`` (``view_log``, ``stock_counts``, ``key_lines``, ``run_files``,
-``index_catalog``) and returns a DataFrame. Jobs that write (dumps, key sets,
+``index_catalog``, ``view_log_versions``, ``source_transactions``) and returns a DataFrame. Jobs that write (dumps, key sets,
 batches) write to a new folder under the session's checkpoint folder and
 return what they wrote.
 
@@ -11,11 +11,14 @@ The tables: ``view_log`` is activity indexed by ``idx_account_seen_item``
 ``idx_sku_store_day`` (sku, store_code, counted_on); ``key_lines`` holds the
 lines of key-set files, one row per line with the file ``path``;
 ``run_files`` lists the files of earlier dump runs; ``index_catalog`` is the
-server's index listing.
+server's index listing; ``view_log_versions`` and ``source_transactions`` are
+the row versions of a live ``view_log`` and the transactions that wrote them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +38,7 @@ from keystep.operators.filters import filter_number as keep_number
 from keystep.operators.filters import filter_range as keep_range
 from keystep.operators.filters import filter_time as keep_time
 from keystep.operators.joins import extend_keys as extend
-from keystep.operators.joins import restrict_keys
+from keystep.operators.joins import restore_times, restrict_keys
 from keystep.operators.keys import bucket_keys as tag_ranges
 from keystep.operators.keys import distinct_keys as distinct_values
 from keystep.operators.keys import key_bounds as bounds
@@ -43,6 +46,7 @@ from keystep.operators.keys import key_quantile_ranges as quantile_ranges
 from keystep.operators.keys import range_key_counts as range_counts
 from keystep.operators.ranking import assign_batches as tag_batches
 from keystep.operators.ranking import rank_keys as rank
+from keystep.operators.snapshots import snapshot_delta
 from keystep.plans.walk import add_column, dump_records, first_column, index_walk, snapshot_walk
 from keystep.sources.keysets import read_batches, read_key_set as read_key_folder, write_batches as write_batch_folders
 from keystep.sources.keysets import write_key_set
@@ -266,6 +270,18 @@ def live_table_snapshot_dump(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dump_records(walk, scratch_path(spark, "live_table_snapshot_dump")).drop("value")
 
 
+def snapshot_delta_dump(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The (account_id, seen_at, item_id) tuples that the live view_log gained and lost from
+    2016-12-30 to 2017-01-06, so that a dump of the first day can be brought up to the second."""
+    return snapshot_delta(
+        table(spark, sf_dir, "view_log_versions"),
+        table(spark, sf_dir, "source_transactions"),
+        ["account_id", "seen_at", "item_id"],
+        dt.datetime(2016, 12, 30),
+        dt.datetime(2017, 1, 6),
+    )
+
+
 def incremental_walk_since(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct (account_id, seen_at, item_id) seen in December 2016: a recurring increment."""
     return index_walk(
@@ -357,6 +373,13 @@ def key_set_walk(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extend(june, view, "item_id")
 
 
+def restore_key_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The exact (account_id, seen_at) pairs behind a key set whose times were cut to the second,
+    written as a key set at microsecond precision, so that the next step loses no rows."""
+    pairs = restore_times(account_seen_keys(spark, sf_dir), table(spark, sf_dir, "view_log"), "seen_at")
+    return dump_records(pairs, scratch_path(spark, "restore_key_times"), precision="micros").drop("value")
+
+
 def collation_key_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """sku spellings a case-insensitive collation could match together."""
     return collisions(table(spark, sf_dir, "stock_counts"), "sku")
@@ -550,6 +573,19 @@ SELECT DISTINCT account_id, seen_at, item_id FROM view_log
 WHERE account_id IS NOT NULL AND logged_at <= (SELECT max(logged_at) FROM view_log)
 """
 
+SNAPSHOT_DELTA_SQL = """
+WITH snapshots AS (
+  SELECT DISTINCT day, account_id, seen_at, item_id
+  FROM (VALUES (TIMESTAMP '2016-12-30'), (TIMESTAMP '2017-01-06')) AS days(day), view_log_versions AS v
+  WHERE account_id IS NOT NULL
+    AND EXISTS (SELECT 1 FROM source_transactions AS t WHERE t.tx_id = v.created_tx AND t.committed_at <= day)
+    AND NOT EXISTS (SELECT 1 FROM source_transactions AS t WHERE t.tx_id = v.deleted_tx AND t.committed_at <= day)
+)
+SELECT account_id, seen_at, item_id,
+       CASE WHEN min(day) = TIMESTAMP '2016-12-30' THEN 'removed' ELSE 'added' END AS change
+FROM snapshots GROUP BY account_id, seen_at, item_id HAVING count(*) = 1
+"""
+
 TUPLES_AFTER_JUNE_SQL = """
 SELECT DISTINCT account_id, seen_at, item_id FROM view_log
 WHERE account_id IS NOT NULL AND seen_at > TIMESTAMP '2016-06-01 00:00:00'

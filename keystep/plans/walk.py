@@ -27,7 +27,7 @@ from keystep.operators.joins import extend_keys
 from keystep.operators.keys import default_partitions, is_rangeable, key_ranges, field_type
 from keystep.operators.ranking import assign_batches, batch_width
 from keystep.sources.keysets import batch_dir, write_batches, write_key_set
-from keystep.sources.paths import refuse_existing
+from keystep.sources.paths import make_folder, refuse_existing
 
 Filter = tuple[str, str, object]
 
@@ -192,6 +192,7 @@ def add_column(
         # Lookups are slow and can fail, so each batch is looked up, written and committed by itself.
         rows, width = rows.checkpoint(), batch_width(batched.count, min_width)
         names = [batch_dir(b, width) for b in remaining]
+        make_folder(keys.sparkSession, path)  # there may be no batch left to write
         for b, name in zip(remaining, names):
             write_key_set(extend(rows.where(F.col("batch") == b).drop("batch"), column), f"{path}/{name}")
         return BatchRun(path, batched.count, names)

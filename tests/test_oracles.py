@@ -35,6 +35,7 @@ CASES = [
     (jobs.collation_key_collisions, jobs.SKU_SPELLING_COLLISIONS_SQL),
     (jobs.run_batch_status, jobs.RUN_FOLDER_STATUS_SQL),
     (jobs.live_table_snapshot_dump, jobs.SNAPSHOT_TUPLES_SQL),
+    (jobs.snapshot_delta_dump, jobs.SNAPSHOT_DELTA_SQL),
 ]
 
 
