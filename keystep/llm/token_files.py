@@ -9,11 +9,11 @@ index for every ``row_group`` documents, and a Bloom filter on ``doc_id``; a rea
 from __future__ import annotations
 
 import os
-import re
 import sys
 import zlib
 from array import array
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,16 @@ from keystep.sources.paths import refuse_existing
 from keystep.workers import ship_package
 
 #: Distinct words whose ids one worker remembers.
-REMEMBERED_WORDS = 600_000
-_RUN_OF_SPACE = re.compile(r" (?=\s|\Z)")
+REMEMBERED_WORDS = 1_000_000
+#: Distinct endings, and distinct words at the start of a line, that it remembers besides.
+REMEMBERED_PARTS = 50_000
 _encoders: dict[str, WordEncoder] = {}
 
 
+class RunOfSpace(Exception):
+    """A space before other white space or the text's end, which makes a word of its own."""
+
+
 def _packed(ids: list[int]) -> bytes:
     packed = array("I", ids)
     if sys.byteorder == "big":
@@ -46,11 +51,13 @@ def _byte_letters() -> dict[int, str]:
 
 
 class WordEncoder(dict):
-    """Encodes with a byte-level tokenizer, each distinct word once.
+    """Encodes with a byte-level tokenizer, each frequent word once.
 
     Such a tokenizer never joins a word with the space and word that follow, so a text's ids are
     those of its words, each taken with the space before it. As a dictionary, it holds the ids of
-    the words met so far, as little-endian unsigned 32-bit integers.
+    the words met so far, as little-endian unsigned 32-bit integers. Words with punctuation or a
+    line break are put together from their parts, and remembered only if their word was known
+    before, so that rare combinations don't fill the memory.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -60,6 +67,9 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.space = self.letters[ord(" ")]
+        #: Punctuation behind a word, and words behind a line break together with the break.
+        self.endings: dict[str, bytes] = {}
+        self.line_starts: dict[str, bytes] = {}
 
     def _direct(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -69,28 +79,49 @@ class WordEncoder(dict):
         spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
         return _packed([t.id for t in self.model.tokenize(before + spelled)])
 
+    def _ending(self, marks: str) -> bytes:
+        ids = self.endings.get(marks)
+        if ids is None:
+            ids = self._tokenize(marks)
+            if len(self.endings) < REMEMBERED_PARTS:
+                self.endings[marks] = ids
+        return ids
+
+    def _line_start(self, word: str) -> bytes:
+        ids = self.line_starts.get(word)
+        if ids is None:
+            ids = self._direct(f"\n{word}")
+            if len(self.line_starts) < REMEMBERED_PARTS:
+                self.line_starts[word] = ids
+        return ids
+
     def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise RunOfSpace
         if word.isalpha():
-            ids = self._tokenize(word, self.space)
-        elif word[-1] in ",.;:!?" and word[:-1].isalpha():
-            ids = self[word[:-1]] + self._tokenize(word[-1])
+            known, ids = True, self._tokenize(word, self.space)
+        elif (stem := word.rstrip(punctuation)).isalpha():
+            known = stem in self
+            ids = self[stem] + self._ending(word[len(stem) :])
         else:
-            line, _, rest = word.partition("\n")
-            if rest.isalpha() and line and not line[-1].isspace():
+            line, _, rest = word.rpartition("\n")
+            if line and rest and not line[-1].isspace() and not rest[0].isspace():
                 # A single line break is a word of its own, and the next one has no space.
-                ids = self[line] + self._tokenize("", self.letters[ord("\n")]) + self._tokenize(rest)
+                known = line in self
+                ids = self[line] + self._line_start(rest)
             else:
-                ids = self._direct(f" {word}")
-        if len(self) < REMEMBERED_WORDS:
+                known, ids = True, self._direct(f" {word}")
+        if known and len(self) < REMEMBERED_WORDS:
             self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
-        if _RUN_OF_SPACE.search(text):
-            return self._direct(text)  # runs of white space make words of their own
         first, *words = text.split(" ")
-        return self._direct(first) + b"".join(map(self.__getitem__, words))
+        try:
+            return self._direct(first) + b"".join(map(self.__getitem__, words))
+        except RunOfSpace:
+            return self._direct(text)
 
 
 def write_token_files(
