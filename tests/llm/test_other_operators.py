@@ -86,7 +86,7 @@ def test_words_encode_like_whole_texts():
     path = default_tokenizer_file()
     whole, words = Tokenizer.from_file(path), WordEncoder(open(path, encoding="utf-8").read())
     rng = random.Random(3)
-    pieces = ["the", "Réo", "st.", ",", " ", "\n", "'ll", "42", "ß", "  ", "\t", "x-y", "\xa0", "​", "The"]
+    pieces = ["the", "Réo", "st.", ",", " ", "\n", "'ll", "42", "ß", "  ", "\t", "x-y", "$$", "\r", "<|endoftext|>", "\xa0", "​", "The"]
     for text in [t or "" for t in TEXTS] + [rng.choice(["", " "]).join(rng.choices(pieces, k=30)) for _ in range(500)]:
         assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
