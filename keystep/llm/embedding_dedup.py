@@ -3,9 +3,10 @@
 Vectors are cut in half, and each half has its own codebook. A pair of centroids, one from each
 codebook, is a cell of a product grid, and each vector lies in the cell of its nearest centroids. A
 query visits the cells nearest to it, in the order of a multi-sequence traversal, and what it meets
-there is verified by its exact cosine. How many cells it visits is measured: the links of a sample of
-queries are found by brute force over all vectors, and the traversal goes as far as is needed to meet
-the target share of them.
+there is verified by its exact cosine. How many cells it visits is measured on two kinds of links: those
+of a sample of queries, found by brute force over all vectors, and trial links, which join sampled
+vectors with points moved away from them as far as a link can reach. The trial links keep the recall up
+where near-duplicates are too rare for the sample to hold any.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystep.llm.components import connected_components
-from keystep.llm.groups import group_starts, merge_labels, sliced_groups, whole_groups
+from keystep.llm.groups import group_starts, merge_labels, whole_groups
 from keystep.llm.tables import written
 from keystep.workers import ship_package
 
-#: Vectors of one cell that one task compares with each other.
+#: Queries, and vectors of one cell, that are compared with each other at once.
 SLICE_ROWS = 4096
+#: Trial links on which the number of cells to visit is measured.
+TRIAL_LINKS = 4000
 #: Queries whose cosines are held at once.
 BLOCK = 256
 
@@ -67,53 +70,102 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _visits_needed(valid: DataFrame, codebooks: tuple, sample: tuple, threshold: float, target: float) -> int:
-    """Cells to visit so that queries meet ``target`` of the sample's links."""
+def _ranks(vectors: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """For each vector and grid cell, how many cells the vector visits before it."""
+    return np.argsort(traversal(vectors, codebooks, len(codebooks[0]) * len(codebooks[1])), axis=1)
+
+
+def _trial_visits(units: np.ndarray, codebooks: tuple, threshold: float, target: float) -> int:
+    """Cells to visit to meet ``target`` of the links between ``units`` and points at the threshold.
+
+    The points lie in random directions, spread as the vectors themselves are.
+    """
+    rng = np.random.default_rng(42)
+    away = rng.normal(size=(len(units), len(units))) @ (units - units.mean(axis=0)) + 1e-6 * rng.normal(size=units.shape)
+    away -= (away * units).sum(axis=1, keepdims=True) * units
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    points = threshold * units + max(0.0, 1 - threshold**2) ** 0.5 * away
+    near, far = _ranks(units, codebooks), _ranks(points, codebooks)
+    # A link is found if either end visits the other's cell.
+    each = np.arange(len(units))
+    ranks = np.minimum(near[each, far.argmin(axis=1)], far[each, near.argmin(axis=1)])
+    return int(np.quantile(ranks, target, method="higher")) + 1
+
+
+def _sample_visits(valid: DataFrame, codebooks: tuple, sample: tuple, threshold: float, target: float) -> int:
+    """Cells to visit to meet ``target`` of the sample's links, however large their groups are."""
     queries, labels, ids = sample
-    cells = len(codebooks[0]) * len(codebooks[1])
-    ranks = np.argsort(traversal(queries, codebooks, cells), axis=1)
+    ranks = _ranks(queries, codebooks)
+    homes = ranks.argmin(axis=1)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(cells, np.int64)
+        counts = np.zeros(ranks.shape, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(at, BLOCK)
                 vectors = unit_vectors(part.column(2))
                 linked = (queries @ vectors.T >= threshold) & (labels[:, None] == part.column(1).to_numpy())
                 query, other = np.nonzero(linked & (ids[:, None] != part.column(0).to_numpy()))
-                home = traversal(vectors, codebooks, 1)[:, 0]
-                counts += np.bincount(ranks[query, home[other]], minlength=cells)
-        yield pa.record_batch([pa.array(np.arange(cells)), pa.array(counts)], ["rank", "links"])
-
-    rows = valid.mapInArrow(found, "rank bigint, links bigint").groupBy("rank").agg(F.sum("links").alias("links")).orderBy("rank").collect()
-    links = np.array([r.links for r in rows] or [0])
-    return int(np.searchsorted(np.cumsum(links), target * links.sum())) + 1
+                if len(query):
+                    met, other = np.unique(other, return_inverse=True)
+                    back = _ranks(vectors[met], codebooks)
+                    rank = np.minimum(ranks[query, back.argmin(axis=1)[other]], back[other, homes[query]])
+                    np.add.at(counts, (query, rank), 1)
+        query, rank = np.nonzero(counts)
+        yield pa.record_batch([pa.array(query), pa.array(rank), pa.array(counts[query, rank])], ["query", "rank", "links"])
+
+    rows = valid.mapInArrow(found, "query bigint, rank bigint, links bigint").groupBy("query", "rank").agg(F.sum("links").alias("links")).toArrow()
+    query, rank, links = (rows.column(c).to_numpy() for c in ("query", "rank", "links"))
+    own = np.bincount(query, links, minlength=len(queries))[query]
+    visits = 1
+    # Every link, every query and every group counts the same in turn: a group of n has about n queries with n links each.
+    for power in (0, 1, 2) if len(links) else ():
+        met = np.cumsum(np.bincount(rank, links / own**power))
+        visits = max(visits, int(np.searchsorted(met, target * met[-1])) + 1)
+    return visits
+
+
+def _dealt(members: DataFrame) -> DataFrame:
+    """``members`` of cells in blocks, in which queries (``asks``) meet vectors that lie in the cell.
+
+    Both are cut into slices by the hash of their id, and each slice of queries meets each slice of
+    the cell's own vectors in one block, so that a large cell's work is spread over many tasks.
+    """
+    slices = lambda n: F.ceil(n / SLICE_ROWS).cast("int")
+    own = F.count_if(F.col("home") == F.col("cell"))
+    cells = written(members.groupBy("label", "cell").agg(slices(F.count("*")).alias("askers"), slices(own).alias("holders"), F.count("*").alias("n")).where("n > 1 AND holders > 0").drop("n"), "cell-slices")
+    asking = "transform(sequence(0, holders - 1), h -> struct(pmod(xxhash64(id), askers) AS asker, bigint(h) AS holder, true AS asks))"
+    holding = "transform(sequence(0, askers - 1), a -> struct(bigint(a) AS asker, pmod(xxhash64(id), holders) AS holder, false AS asks))"
+    blocks = F.expr(f"explode(if(home = cell, concat({asking}, {holding}), {asking}))")
+    keys = ["label", "cell", "asker", "holder"]
+    return (
+        members.join(cells, ["label", "cell"])
+        .withColumn("block", blocks)
+        .select("label", "cell", "block.*", "id", "embedding", "copies", "home", "visits")
+        .repartition(*keys)
+        .sortWithinPartitions(*keys)
+    )
 
 
 def _compare(part: pa.Table, threshold: float) -> pa.RecordBatch:
-    """For each vector of one cell, or of two slices of it: links met, and links that connect all met."""
-    ids, copies, home, cell, own = (part.column(c).to_numpy() for c in ("id", "copies", "home", "cell", "own"))
-    vectors, visits = unit_vectors(part.column("embedding").chunk(0)), part.column("visits").chunk(0)
-    visits = visits.flatten().to_numpy().reshape(len(ids), -1)
-    resident, sliced = home == cell, part.column("low")[0] != part.column("high")[0]
+    """For each vector of one block: links met, and links that connect all that are met."""
+    ids, copies, home = (part.column(c).to_numpy() for c in ("id", "copies", "home"))
+    vectors, asks = unit_vectors(part.column("embedding").chunk(0)), part.column("asks").to_numpy()
+    asking, holding = np.flatnonzero(asks), np.flatnonzero(~asks)
+    visits = part.column("visits").chunk(0).flatten().to_numpy().reshape(len(ids), -1)
+    visited = np.zeros((len(ids), visits.max() + 1), bool)
+    visited[np.arange(len(ids))[:, None], visits] = True
     links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for at in range(0, len(ids), BLOCK):
-        rows = np.arange(at, min(at + BLOCK, len(ids)))
-        near = (vectors[rows] @ vectors.T >= threshold) & resident
-        near[np.arange(len(rows)), rows] = False
-        if sliced:
-            near &= own[rows, None] != own
-        query, met = np.nonzero(near)
-        query += at
+    for at in range(0, len(asking), BLOCK):
+        rows = asking[at : at + BLOCK]
+        query, met = np.nonzero((vectors[rows] @ vectors[holding].T >= threshold) & (ids[rows, None] != ids[holding]))
+        query, met = rows[query], holding[met]
         np.add.at(links, query, copies[met])
-        # A visitor counts what it meets here. The resident counts the visitor here too, unless it
-        # visits the visitor's own cell and counts it there.
-        guest = ~resident[query]
-        query_, met_ = query[guest], met[guest]
-        unseen = ~(visits[met_] == home[query_, None]).any(axis=1)
-        np.add.at(links, met_[unseen], copies[query_[unseen]])
+        # The vector met counts the query here too, unless it visits the query's own cell and counts it there.
+        unseen = ~visited[met, home[query]]
+        np.add.at(links, met[unseen], copies[query[unseen]])
         merge_labels(labels, query, met)
-    linked = np.flatnonzero(links)
+    linked = np.flatnonzero((links > 0) | (labels != np.arange(len(ids))))
     return pa.record_batch([pa.array(ids[linked]), pa.array(ids[labels[linked]]), pa.array(links[linked])], ["id", "first", "links"])
 
 
@@ -138,12 +190,13 @@ def near_duplicate_groups(
     link below the threshold is reported; about ``target_recall`` of the others are found. Vectors that
     are null or zero, hold a null, NaN or infinity, or differ in length from most others have no
     links. The ``codes`` centroids for each half are fitted on at most ``sample_rows`` vectors, and
-    the number of cells to visit on the links of ``sample_queries`` vectors. Equal vectors are
-    compared once.
+    the number of cells to visit on trial links and on the links of ``sample_queries`` vectors. Equal
+    vectors are compared once.
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "label", F.col("embedding").cast("array<double>").alias("embedding"))
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "label", F.col("embedding").cast(kind).alias("embedding"))
     rows = rows.withColumn("hash", F.when(F.col("label").isNotNull() & _finite("embedding"), F.struct(F.xxhash64("label", "embedding"), F.xxhash64(F.lit(1), "label", "embedding"))))
     distinct = rows.where("hash IS NOT NULL AND vec_id IS NOT NULL").groupBy("hash")
     distinct = written(distinct.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.xxhash64(F.first("label")).alias("label"), F.first("embedding").alias("embedding")), "distinct-vectors")
@@ -157,7 +210,10 @@ def near_duplicate_groups(
     half = lengths.length // 2
     codebooks = train_codebook(units[:, :half], codes), train_codebook(units[:, half:], codes)
     queries = units[:sample_queries], *(sample.column(c).to_numpy()[:sample_queries] for c in ("label", "id"))
-    visits = _visits_needed(valid, codebooks, queries, threshold, target_recall)
+    visits = max(
+        _trial_visits(units[:TRIAL_LINKS], codebooks, threshold, target_recall),
+        _sample_visits(valid, codebooks, queries, threshold, target_recall),
+    )
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,9 +222,8 @@ def near_duplicate_groups(
             listed = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, width, dtype=np.int32), cells.ravel())
             yield pa.record_batch([*batch.columns, pa.array(cells[:, 0]), listed], [*batch.schema.names, "home", "visits"])
 
-    schema = "id bigint, label bigint, embedding array<double>, copies bigint, home bigint, visits array<bigint>"
-    members = valid.mapInArrow(placed, schema).withColumn("cell", F.explode("visits"))
-    dealt = sliced_groups(members, ["label", "cell"], "id", SLICE_ROWS)
+    schema = f"id bigint, label bigint, embedding {kind}, copies bigint, home bigint, visits array<bigint>"
+    dealt = _dealt(valid.mapInArrow(placed, schema).withColumn("cell", F.explode("visits")))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_groups(batches, 4):

@@ -177,6 +177,19 @@ def test_near_duplicate_embeddings(spark, monkeypatch, slice_rows):
     assert sum(r.component_id == groups.get(r.vec_id, r.vec_id) for r in found) >= 0.98 * len(rows)
 
 
+@pytest.mark.parametrize("hot", [0, 1500])
+def test_rare_near_duplicates_are_found(spark, hot):
+    rng = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    single, first, near = unit(rng.normal(size=(2500, 32))), unit(rng.normal(size=(200, 32))), rng.normal(size=(200, 32))
+    near = 0.94 * first + (1 - 0.94**2) ** 0.5 * unit(near - (near * first).sum(axis=1, keepdims=True) * first)
+    group = unit(single[:1] + 0.003 * rng.normal(size=(hot, 32)))
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.concatenate([first, near, single, group]))]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"), 0.93, sample_queries=4000 if hot else 40)
+    groups = {r.vec_id: r.component_id for r in found.collect()}
+    assert sum(groups[200 + i] == i for i in range(200)) >= 0.95 * 200
+
+
 def test_no_valid_embeddings(spark):
     schema = "vec_id bigint, embedding array<float>, label int"
     assert near_duplicate_groups(spark.createDataFrame([], schema)).count() == 0
