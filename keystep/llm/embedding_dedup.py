@@ -188,8 +188,8 @@ def near_duplicate_groups(
     precision, is at least ``threshold``. ``n_links`` counts the other rows linked directly,
     ``component_id`` is the smallest ``vec_id`` reachable, and ``kept`` marks the row it names. No
     link below the threshold is reported; about ``target_recall`` of the others are found. Vectors that
-    are null or zero, hold a null, NaN or infinity, or differ in length from most others have no
-    links. The ``codes`` centroids for each half are fitted on at most ``sample_rows`` vectors, and
+    are null or zero, or hold a null, NaN or infinity, have no links, and none have links with vectors
+    of other lengths. For each length, ``codes`` centroids for each half are fitted on at most ``sample_rows`` vectors, and
     the number of cells to visit on trial links and on the links of ``sample_queries`` vectors. Equal
     vectors are compared once.
     """
@@ -199,28 +199,36 @@ def near_duplicate_groups(
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "label", F.col("embedding").cast(kind).alias("embedding"))
     rows = rows.withColumn("hash", F.when(F.col("label").isNotNull() & _finite("embedding"), F.struct(F.xxhash64("label", "embedding"), F.xxhash64(F.lit(1), "label", "embedding"))))
     distinct = rows.where("hash IS NOT NULL AND vec_id IS NOT NULL").groupBy("hash")
-    distinct = written(distinct.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.xxhash64(F.first("label")).alias("label"), F.first("embedding").alias("embedding")), "distinct-vectors")
-    lengths = distinct.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if lengths is None or lengths.length < 2:
+    distinct = distinct.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("embedding"))
+    # Only vectors of one length are compared. Those of length 1 get a zero, so that they have two halves.
+    label, padded = F.xxhash64("label", F.size("embedding")), F.when(F.size("embedding") == 1, F.concat("embedding", F.array(F.lit(0.0)).cast(kind))).otherwise(F.col("embedding"))
+    distinct = written(distinct.select("hash", "id", "copies", label.alias("label"), padded.alias("embedding")), "distinct-vectors")
+    lengths = [r.length for r in distinct.select(F.size("embedding").alias("length")).distinct().collect()]
+    if not lengths:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    valid = distinct.where(F.size("embedding") == lengths.length).select("id", "label", "embedding", "copies")
-
-    sample = valid.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow().combine_chunks()
-    units = unit_vectors(sample.column("embedding").chunk(0))
-    half = lengths.length // 2
-    codebooks = train_codebook(units[:, :half], codes), train_codebook(units[:, half:], codes)
-    queries = units[:sample_queries], *(sample.column(c).to_numpy()[:sample_queries] for c in ("label", "id"))
-    visits = max(
-        _trial_visits(units[:TRIAL_LINKS], codebooks, threshold, target_recall),
-        _sample_visits(valid, codebooks, queries, threshold, target_recall),
-    )
+    valid = distinct.select("id", "label", "embedding", "copies")
+
+    def fitted(length: int) -> tuple[tuple[np.ndarray, np.ndarray], int]:
+        """The codebooks for vectors of one length, and the number of cells to visit."""
+        own = valid.where(F.size("embedding") == length)
+        sample = own.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow().combine_chunks()
+        units = unit_vectors(sample.column("embedding").chunk(0))
+        half = length // 2
+        codebooks = train_codebook(units[:, :half], codes), train_codebook(units[:, half:], codes)
+        queries = units[:sample_queries], *(sample.column(c).to_numpy()[:sample_queries] for c in ("label", "id"))
+        trial = _trial_visits(units[:TRIAL_LINKS], codebooks, threshold, target_recall)
+        return codebooks, max(trial, _sample_visits(own, codebooks, queries, threshold, target_recall))
+
+    indexes = {length: fitted(length) for length in lengths}
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = traversal(unit_vectors(batch.column(2)), codebooks, visits)
-            width = cells.shape[1]
-            listed = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, width, dtype=np.int32), cells.ravel())
-            yield pa.record_batch([*batch.columns, pa.array(cells[:, 0]), listed], [*batch.schema.names, "home", "visits"])
+            sizes = np.diff(batch.column(2).offsets.to_numpy())
+            for length in np.unique(sizes).tolist():
+                part = batch.filter(pa.array(sizes == length))
+                cells = traversal(unit_vectors(part.column(2)), *indexes[length])
+                listed = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32), cells.ravel())
+                yield pa.record_batch([*part.columns, pa.array(cells[:, 0]), listed], [*part.schema.names, "home", "visits"])
 
     schema = f"id bigint, label bigint, embedding {kind}, copies bigint, home bigint, visits array<bigint>"
     dealt = _dealt(valid.mapInArrow(placed, schema).withColumn("cell", F.explode("visits")))

@@ -190,6 +190,14 @@ def test_rare_near_duplicates_are_found(spark, hot):
     assert sum(groups[200 + i] == i for i in range(200)) >= 0.95 * 200
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=16).tolist(), 0) for i in range(100)]
+    rows += [(200 + i, v, 0) for i, v in enumerate([[1.0, 2.0, 3.0], [1.0, 2.0, 3.1], [-3.0, 1.0, 0.0], [2.0], [5.0], [-1.0], [1.0, 0.0]])]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"), 0.93).collect()
+    assert {r.vec_id: r.component_id for r in found if r.vec_id >= 200} == {200: 200, 201: 200, 202: 202, 203: 203, 204: 203, 205: 205, 206: 206}
+
+
 def test_no_valid_embeddings(spark):
     schema = "vec_id bigint, embedding array<float>, label int"
     assert near_duplicate_groups(spark.createDataFrame([], schema)).count() == 0
