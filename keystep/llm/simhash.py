@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystep.llm.components import connected_components
@@ -50,8 +50,12 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > n, bitorder="little").view("<u8")[0])
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
-    """``doc_id, fingerprint`` (the 64 bits as a signed bigint) of every text.
+    """``doc_id, fingerprint`` (the 64 bits as a signed bigint) and ``text_hash`` of every text.
 
     Words are separated by ASCII white space, with A-Z lower-cased; a text of fewer words than
     a shingle is one shingle, and a null or empty text has fingerprint 0.
@@ -61,9 +65,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, batch.num_rows)
-            yield pa.record_batch([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.record_batch([batch.column(0), pa.array(found.view(np.int64)), batch.column(2)], ["doc_id", "fingerprint", "text_hash"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), _text_hash())
+    return rows.mapInArrow(hashed, "doc_id bigint, fingerprint bigint, text_hash bigint")
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -155,6 +160,26 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     return dealt.mapInArrow(linked, "a bigint, b bigint")
 
 
+def _fingerprint_groups(prints: DataFrame, radius: int) -> DataFrame:
+    """``fingerprint, first`` of every fingerprint of ``prints``: the smallest ``doc_id, text_hash``
+    of its group, or null if no document of the group has a ``doc_id``."""
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    distinct = written(prints.groupBy("fingerprint").agg(F.min(named).alias("own")), "distinct-fingerprints")
+    # Fingerprints are linked themselves, as different ones can have the same doc_id.
+    reached = connected_components(near_links(distinct.select("fingerprint", F.col("fingerprint").alias("id")), radius))
+    groups = written(
+        distinct.join(reached, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "own", "component"),
+        "fingerprint-components",
+    )
+    # A component is named by its smallest fingerprint, which has none itself.
+    linked = groups.select("own", F.coalesce("component", "fingerprint").alias("group")).join(reached.select(F.col("component").alias("group")).distinct(), "group", "left_semi")
+    least = written(linked.groupBy("group").agg(F.min("own").alias("least")), "group-firsts")
+    return written(
+        groups.join(least, F.coalesce("component", "fingerprint") == F.col("group"), "left").select("fingerprint", F.coalesce("least", "own").alias("first")),
+        "fingerprint-groups",
+    )
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = 5, radius: int = 3) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every document.
 
@@ -164,24 +189,21 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 5, radius: int = 3) ->
     a row; a null ``doc_id`` never names a group unless all of its members are null.
     """
     prints = written(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    reached = connected_components(near_links(distinct.where("id IS NOT NULL"), radius))
-    groups = written(
-        distinct.join(reached, F.col("id") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "id").alias("component_id")),
-        "fingerprint-groups",
-    )
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(_fingerprint_groups(prints, radius), "fingerprint").select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, radius: int = 3) -> DataFrame:
     """``docs`` with one document of each group of :func:`simhash_groups`: that with the smallest
-    ``doc_id``. Of rows that repeat this ``doc_id`` one stays; rows without a ``doc_id`` stay."""
-    groups = simhash_groups(docs, shingle_words, radius)
-    key = free_name(docs, "other_id")
-    later = written(groups.where("doc_id != component_id").select(F.col("doc_id").alias(key)).distinct(), "near-duplicates")
-    kept = docs.join(later, F.col("doc_id") == F.col(key), "left_anti")
-    repeated = written(groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select(F.col("doc_id").alias(key)), "repeated-ids")
+    ``doc_id``, and of several with this ``doc_id`` that with the smallest hash of its text. Rows
+    without a ``doc_id`` stay."""
+    prints = written(fingerprints(docs, shingle_words), "fingerprints")
+    groups = prints.join(_fingerprint_groups(prints, radius), "fingerprint")
+    key, text = free_name(docs, "other_id"), free_name(docs, "other_text")
+    names = [F.col("doc_id").alias(key), F.col("text_hash").alias(text)]
+    same = (F.col("doc_id") == F.col(key)) & (_text_hash() == F.col(text))
+    later = written(groups.where("doc_id != first.doc_id OR doc_id IS NOT NULL AND text_hash != first.text_hash").select(*names).distinct(), "near-duplicates")
+    kept = docs.join(later, same, "left_anti")
+    repeated = written(prints.groupBy("doc_id", "text_hash").count().where("count > 1 AND doc_id IS NOT NULL").select(*names), "repeated-documents")
     if repeated.isEmpty():
         return kept
-    same = F.col("doc_id") == F.col(key)
-    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
