@@ -2,7 +2,7 @@
 
 Every document gets a number of copies drawn from a Poisson distribution whose mean is its
 source's target repetition rate. The draw inverts the distribution at a number hashed from the
-seed and the document's key, so a retried task draws the same. Each document is then exploded by
+seed and the document's key and text, so a retried task draws the same. Each document is then exploded by
 its count, and the copies are shuffled globally by another seeded hash.
 """
 
@@ -71,11 +71,12 @@ def mix_sources(
     seed: int = 42,
     source: str = "source",
     key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """The mix: rows of ``docs`` repeated at their source's rate, in globally shuffled order.
 
     The columns are those of ``docs``; ``weights``, ``smoothing`` and ``size`` are as in
-    :func:`repetition_rates`. Rows with equal keys, or without one, get equal numbers of copies.
+    :func:`repetition_rates`. Only rows that are equal in both ``key`` and ``text`` share a draw.
     An empty table gives an empty mix.
     """
     mean, parts, chances, name, copy = (free_name(docs, x) for x in ("mean", "parts", "chances", "mixed_source", "copy"))
@@ -84,11 +85,11 @@ def mix_sources(
     rates = written(rates.select(F.col("source").alias(name), parts, _cumulative(F.col(mean)).alias(chances)), "repetition-chances")
 
     def draw(part: Column) -> Column:
-        at = _uniform(F.lit(seed), F.col(key), part)
+        at = _uniform(F.lit(seed), F.col(key), F.col(text), part)
         return F.size(F.filter(chances, lambda c: c <= at))
 
     count = F.aggregate(F.sequence(F.lit(1), F.col(parts)), F.lit(0), lambda n, part: n + draw(part))
-    place = F.xxhash64(F.lit(seed + 1), F.col(key), F.col(copy))
+    place = F.xxhash64(F.lit(seed + 1), F.col(key), F.col(text), F.col(copy))
     return (
         docs.join(rates, F.col(source).eqNullSafe(F.col(name)))
         .withColumn(copy, count)

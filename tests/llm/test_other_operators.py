@@ -55,6 +55,12 @@ def test_mix_edge_cases(spark):
         mix_sources(docs, {"absent": 1.0})
 
 
+def test_mix_draws_for_each_text(spark):
+    docs = spark.createDataFrame([(None, f"text {i}", "a") for i in range(1000)], "doc_id bigint, text string, source string")
+    mixed = Counter(r.text for r in mix_sources(docs).collect())
+    assert abs(len(mixed) - 632) < 80 and abs(sum(mixed.values()) - 1000) < 160
+
+
 def test_shards(spark, scratch):
     docs = documents(spark).withColumnRenamed("part", "Slot")
     write_shards(docs, f"{scratch}/a", 7, bucket_bytes=1000)
