@@ -9,15 +9,17 @@ mostly of them dropped.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keystep.llm.tables import free_name
+from keystep.llm.tables import free_name, written
 from keystep.workers import ship_package
 
 #: Words are runs of digits, ASCII letters and all other non-ASCII characters, in UTF-8.
@@ -123,16 +125,12 @@ class SuffixAutomaton:
         return spans, items
 
 
-def build_automaton(benchmark: DataFrame, window: int = 10, max_chars: int = 50_000_000) -> SuffixAutomaton:
+def build_automaton(benchmark: DataFrame, window: int = 10) -> SuffixAutomaton:
     """The automaton of ``benchmark`` (``item_id, text``), which every worker gets whole.
 
-    Raises ``ValueError`` beyond ``max_chars`` characters of text; check such a benchmark in parts.
     Items without words, or with a null id or text, have no windows. Rows that repeat an id count
     as one item with the windows of each row.
     """
-    chars = benchmark.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    if chars > max_chars:
-        raise ValueError(f"the benchmark has {chars} characters; at most {max_chars} fit one automaton")
     rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna().distinct().collect()
     return SuffixAutomaton({(r[0], i): r[1] for i, r in enumerate(rows)}, window)
 
@@ -141,16 +139,86 @@ def _words(text: str | None) -> list[bytes]:
     return _WORD.findall((text or "").encode().lower())
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def _pieces(text: str, window: int, size: int) -> Iterator[str]:
+    """``text`` in runs of at most ``size`` words that together hold the same windows."""
+    words = _words(text)
+    if len(words) <= size:
+        yield text
+        return
+    for at in range(0, len(words) - window + 1, size - window + 1):
+        yield b" ".join(words[at : at + size]).decode()
+
+
+def benchmark_parts(benchmark: DataFrame, window: int, max_chars: int) -> list[DataFrame]:
+    """``benchmark`` in parts of about ``max_chars`` characters, with long items cut into pieces."""
+    chars = benchmark.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    parts = -(-chars // max_chars)
+    if parts <= 1:
+        return [benchmark]
+    ship_package(benchmark.sparkSession)
+    size = max(2 * window, max_chars // 100)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(batch.column(0), batch.column(1)):
+                pieces = list(_pieces(text.as_py(), window, size))
+                yield pa.record_batch([pa.array([item.as_py()] * len(pieces), pa.string()), pa.array(pieces, pa.string())], ["item_id", "text"])
+
+    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna()
+    pieces = written(rows.mapInArrow(cut, "item_id string, text string"), "benchmark-pieces")
+    return [pieces.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) for part in range(parts)]
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` in order, with those joined that overlap or adjoin."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if merged and merged[-1][1] >= start:
+            start, end = merged[-1][0], max(end, merged.pop()[1])
+        merged.append((start, end))
+    return merged
+
+
+def _with_earlier(automaton: SuffixAutomaton, words: list[bytes], earlier: str | None) -> tuple[list[tuple[int, int]], set[str]]:
+    """Spans and item ids of ``words``, together with those that other parts gave, as JSON."""
+    spans, found = automaton.scan(words)
+    items = {item for item, _ in found}
+    if earlier:
+        more, others = json.loads(earlier)
+        spans, items = _merged([*spans, *map(tuple, more)]), items | set(others)
+    return spans, items
+
+
+def _all_but_last(docs: DataFrame, benchmark: DataFrame, window: int, max_chars: int, hits: str) -> tuple[DataFrame, Broadcast]:
+    """``docs`` with what all parts of the benchmark but one hit, in column ``hits``, and the
+    automaton of that one. The parts take turns, so a worker holds one automaton at a time."""
+    context = docs.sparkSession.sparkContext
+    *parts, last = benchmark_parts(benchmark, window, max_chars)
+    docs = docs.withColumn(hits, F.lit(None).cast("string"))
+    for part in parts:
+        shared = context.broadcast(build_automaton(part, window))
+
+        @F.pandas_udf("string")
+        def scanned(texts: pd.Series, earlier: pd.Series) -> pd.Series:
+            found = (_with_earlier(shared.value, _words(t), e) for t, e in zip(texts, earlier))
+            return pd.Series([json.dumps([spans, sorted(items)]) if spans else None for spans, items in found], dtype=object)
+
+        docs = written(docs.withColumn(hits, scanned(F.col("text").cast("string"), F.col(hits))), "benchmark-hits")
+        shared.destroy()
+    return docs, context.broadcast(build_automaton(last, window))
+
+
+def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_chars: int = 4_000_000) -> DataFrame:
     """``doc_id, n_words, n_hit, n_items, items_sha256, contaminated, item_ids`` of every document.
 
     A word is hit if it lies in a run of ``window`` words that some item has too, or in a whole item
     of fewer words. ``item_ids`` are the items with such runs, sorted as strings; ``items_sha256`` is
-    the hash of their comma-joined list. Case of A-Z and ASCII punctuation don't matter.
+    the hash of their comma-joined list. Case of A-Z and ASCII punctuation don't matter. A benchmark
+    of more than ``max_chars`` characters is searched in parts, each in a pass of its own.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(build_automaton(benchmark, window))
+    ship_package(docs.sparkSession)
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    rows, shared = _all_but_last(rows, benchmark, window, max_chars, "hits")
     schema = "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean, item_ids array<string>"
     arrow = [pa.int64()] * 4 + [pa.string(), pa.bool_(), pa.list_(pa.string())]
 
@@ -158,28 +226,29 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
         automaton = shared.value
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+            for doc_id, text, earlier in zip(*batch.columns):
                 words = _words(text.as_py())
-                spans, found = automaton.scan(words)
-                items = sorted({item for item, _ in found})
+                spans, found = _with_earlier(automaton, words, earlier.as_py())
+                items = sorted(found)
                 hit = sum(end - start for start, end in spans)
                 rows.append((doc_id.as_py(), len(words), hit, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), hit > 0, items))
             columns = zip(*rows) if rows else [[]] * len(arrow)
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, arrow)], [c.split()[0] for c in schema.split(", ")])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(matched, schema)
+    return rows.mapInArrow(matched, schema)
 
 
-def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_coverage: float = 0.5) -> DataFrame:
+def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_coverage: float = 0.5, max_chars: int = 4_000_000) -> DataFrame:
     """``docs`` without their hit spans, and without the documents of which more than
-    ``max_coverage`` of the words are hit. Texts without hits stay as they are, null ones too."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(build_automaton(benchmark, window))
+    ``max_coverage`` of the words are hit. Texts without hits stay as they are, null ones too.
+    ``max_chars`` is that of :func:`benchmark_overlap`."""
+    ship_package(docs.sparkSession)
+    result, hits = free_name(docs, "cleaned"), free_name(docs, "hits")
+    docs, shared = _all_but_last(docs, benchmark, window, max_chars, hits)
 
-    def clean(text: str | None) -> tuple[str | None, bool]:
+    def clean(text: str | None, earlier: str | None) -> tuple[str | None, bool]:
         words = _words(text)
-        spans, _ = shared.value.scan(words)
+        spans, _ = _with_earlier(shared.value, words, earlier)
         if not spans:
             return text, True
         if sum(end - start for start, end in spans) > max_coverage * len(words):
@@ -193,15 +262,14 @@ def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int =
         return b"".join([*kept, raw[done:]]).decode(), True
 
     @F.pandas_udf("text string, stays boolean")
-    def cleaned(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for some in texts:
-            yield pd.DataFrame([clean(t) for t in some], columns=["text", "stays"])
+    def cleaned(rows: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, earlier in rows:
+            yield pd.DataFrame([clean(t, e) for t, e in zip(texts, earlier)], columns=["text", "stays"])
 
     # Taken as nondeterministic, it runs once for the filter and the new text together.
-    result = free_name(docs, "cleaned")
     return (
-        docs.withColumn(result, cleaned.asNondeterministic()(F.col("text").cast("string")))
+        docs.withColumn(result, cleaned.asNondeterministic()(F.col("text").cast("string"), F.col(hits)))
         .where(F.col(result)["stays"])
         .withColumn("text", F.col(result)["text"])
-        .drop(result)
+        .drop(result, hits)
     )
