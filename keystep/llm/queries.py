@@ -55,7 +55,7 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document lies after a shuffle into 40 shards, and where it would with one more."""
     path = scratch_path(spark, "shards")
-    write_shards(_table(spark, folder, "documents").select("doc_id", "text"), path, SHARDS)
+    write_shards(_table(spark, folder, "documents"), path, SHARDS)
     text = F.coalesce("text", F.lit(""))
     return read_shards(spark, path).select(
         "doc_id",

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from keystep.llm import embedding_dedup
+from keystep.llm import embedding_dedup, queries
 from keystep.llm.components import connected_components
 from keystep.llm.embedding_dedup import near_duplicate_groups
 from keystep.llm.mixing import mix_sources, repetition_rates
@@ -61,6 +61,13 @@ def test_mix_draws_for_each_text(spark):
     assert abs(len(mixed) - 632) < 80 and abs(sum(mixed.values()) - 1000) < 160
 
 
+def test_sharded_documents_keep_all_columns(spark, sf0001, monkeypatch):
+    paths = []
+    monkeypatch.setattr(queries, "write_shards", lambda docs, path, shards: (paths.append(path), write_shards(docs, path, shards)))
+    assert queries.sharded_documents(spark, sf0001).count() > 0
+    assert {"doc_id", "text", "lang", "source", "n_chars"} <= {*read_shards(spark, paths[0]).columns}
+
+
 def test_shards(spark, scratch):
     docs = documents(spark).withColumnRenamed("part", "Slot")
     write_shards(docs, f"{scratch}/a", 7, bucket_bytes=1000)
