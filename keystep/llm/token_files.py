@@ -8,6 +8,7 @@ index for every ``row_group`` documents, and a Bloom filter on ``doc_id``; a rea
 
 from __future__ import annotations
 
+import json
 import os
 import sys
 import zlib
@@ -50,14 +51,30 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def _splits_at_spaces(tokenizer_json: str) -> bool:
+    """Whether a tokenizer splits texts as GPT-2's does, and leaves them as they are before."""
+    settings = json.loads(tokenizer_json)
+    splitter = settings.get("pre_tokenizer") or {}
+    plain = settings.get("normalizer") is None and splitter.get("type") == "ByteLevel"
+    plain = plain and not splitter.get("add_prefix_space", True) and splitter.get("use_regex", True)
+
+    def apart(token: dict) -> bool:
+        """Words that hold this added token are never put together from parts."""
+        stem = token["content"].rstrip(punctuation)
+        return bool(stem) and not stem.isalpha() and not any(map(str.isspace, stem)) and not token["lstrip"] and not token["rstrip"]
+
+    return plain and all(map(apart, settings.get("added_tokens") or []))
+
+
 class WordEncoder(dict):
     """Encodes with a byte-level tokenizer, each frequent word once.
 
-    Such a tokenizer never joins a word with the space and word that follow, so a text's ids are
+    A tokenizer that splits words as GPT-2's does never joins a word with the space and word that follow, so a text's ids are
     those of its words, each taken with the space before it. As a dictionary, it holds the ids of
     the words met so far, as little-endian unsigned 32-bit integers. Words with punctuation or a
     line break are put together from their parts, and remembered only if their word was known
-    before, so that rare combinations don't fill the memory.
+    before, so that rare combinations don't fill the memory. With any other splitting or a
+    normalizer, texts are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -65,6 +82,9 @@ class WordEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.by_words = _splits_at_spaces(tokenizer_json)
         self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.space = self.letters[ord(" ")]
         #: Punctuation behind a word, and words behind a line break together with the break.
@@ -117,6 +137,8 @@ class WordEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
+        if not self.by_words:
+            return self._direct(text)
         first, *words = text.split(" ")
         try:
             return self._direct(first) + b"".join(map(self.__getitem__, words))

@@ -104,6 +104,23 @@ def test_words_encode_like_whole_texts():
         assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("change", ["splitter", "normalizer", "added token"])
+def test_other_tokenizers_encode_whole_texts(change):
+    from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
+
+    whole = Tokenizer.from_file(default_tokenizer_file())
+    if change == "splitter":  # words of three letters at most
+        split = pre_tokenizers.Split(Regex(r" ?\w{1,3}| ?[^\s\w]+[\r\n]*|\s+"), "isolated")
+        whole.pre_tokenizer = pre_tokenizers.Sequence([split, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    elif change == "normalizer":
+        whole.normalizer = normalizers.Lowercase()
+    else:
+        whole.add_tokens(["rest"])
+    words = WordEncoder(whole.to_str())
+    for text in ["One ends here.\nThe rest follows.\n\nInteresting, BIG words.\n", "The rest."]:
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark, scratch):
     from tokenizers import Tokenizer
 
