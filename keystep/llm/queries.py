@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystep.llm.decontamination import benchmark_overlap
+from keystep.llm.divergence import source_divergence
 from keystep.llm.embedding_dedup import near_duplicate_groups
 from keystep.llm.line_dedup import drop_common_lines
 from keystep.llm.mixing import mix_sources
+from keystep.llm.neighbours import nearest_neighbours
 from keystep.llm.sharding import assign_shards, read_shards, write_shards
 from keystep.llm.simhash import simhash_groups
+from keystep.llm.spelling import spelling_forms
 from keystep.llm.substring_dedup import drop_repeated_runs
 from keystep.llm.token_files import default_tokenizer_file, read_token_files, token_offsets, write_token_files
 from keystep.llm.toxicity import score_toxicity, train_toxicity
@@ -97,3 +100,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all pages, read back from WARC archives."""
     records = read_warc(write_warc(_table(spark, folder, "pages"), scratch_path(spark, "warc")))
     return records.select(F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("bigint").alias("refers_to"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of the others in its language, and which words mark it."""
+    return source_divergence(_table(spark, folder, "documents"), min_docs=30, smoothing=5, top=50)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def word_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The more usual spelling of every word of the documents."""
+    return spelling_forms(_table(spark, folder, "documents"), min_letters=5, min_count=3, ratio=2)
