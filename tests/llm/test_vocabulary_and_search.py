@@ -164,5 +164,6 @@ def test_forest_visits_every_leaf_once_and_its_own_first():
     forest = plant_forest(vectors, trees=3, depth=5)
     leaves = forest.leaves(vectors)
     assert np.bincount(leaves[:, 0], minlength=32).max() <= 12
-    order = list(forest.visits(vectors[7]))
-    assert len({*order}) == 96 == len(order) and {*order[:3]} == {*enumerate(leaves[7].tolist())}
+    other = np.array([0.3, -0.2, 0.9])  # on none of the cuts
+    order = list(forest.visits(other))
+    assert len({*order}) == 96 == len(order) and {*order[:3]} == {*enumerate(forest.leaves(other[None])[0].tolist())}
