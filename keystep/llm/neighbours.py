@@ -9,6 +9,7 @@ query visits is measured on queries whose true neighbours are known.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -23,8 +24,8 @@ from keystep.llm.groups import group_starts, whole_groups
 from keystep.llm.tables import written
 from keystep.workers import ship_package
 
-#: Vectors of one leaf that are compared with its queries in one task.
-SLICE_ROWS = 8192
+#: Vectors of adjoining leaves that are searched together.
+SLICE_ROWS = 32_768
 #: Vectors that are placed in the forest, and queries that are compared, at once.
 BLOCK = 1024
 
@@ -154,58 +155,90 @@ def _search(base: DataFrame, asked: DataFrame, length: int, k: int, trees: int,
     kind = base.schema["embedding"].dataType.simpleString()
     base = written(base.mapInArrow(placed, f"id bigint, ids array<bigint>, embedding {kind}, leaves array<bigint>"), "placed-vectors")
     visits = _measured_visits(base, units[:sample_queries], forest, k, target_recall)
-    members = base.select(F.posexplode("leaves").alias("tree", "leaf"), "id", "ids", "embedding")
-    sizes = written(members.groupBy("tree", "leaf").agg(F.count("*").alias("n")).withColumn("slices", F.expr(f"int(ceil(n / {SLICE_ROWS}))")), "leaf-sizes")
-    held = np.zeros((trees, 2 ** forest.directions.shape[1]), np.int64)
-    for row in sizes.collect():  # no more rows than the forest has leaves
-        held[row.tree, row.leaf] = row.n
+    depth = forest.directions.shape[1]
+    # Adjoining leaves lie on one branch, which a query visits once for all of them.
+    lower = min(depth, max(0, int(np.log2(SLICE_ROWS * 2**depth / base.count())))) if depth else 0
+    members = base.select(F.posexplode("leaves").alias("tree", "leaf"), "id", "ids", "embedding").withColumn("branch", F.shiftright("leaf", lower))
+    held = np.zeros((trees, 2**depth), np.int64)
+    for row in members.groupBy("tree", "leaf").count().toLocalIterator():  # no more rows than the forest has leaves
+        held[row.tree, row.leaf] = row["count"]
+    slices = -(-held.reshape(trees, -1, 2**lower).sum(axis=2) // SLICE_ROWS)
 
     def visiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows, tree_of, leaf_of = [], [], []
-            for row, unit in enumerate(_units(batch.column(1))):
-                met = [0] * trees
+            rows, visited = [], []
+            for row, unit in enumerate(_units(batch.column(1)) if batch.num_rows else ()):
+                met, branches = [0] * trees, defaultdict(list)
                 for rank, (tree, leaf) in enumerate(forest.visits(unit), 1):
-                    if held[tree, leaf]:
-                        rows.append(row)
-                        tree_of.append(tree)
-                        leaf_of.append(leaf)
-                        met[tree] += held[tree, leaf]
+                    branches[tree, leaf >> lower].append(leaf)
+                    met[tree] += held[tree, leaf]
                     if rank >= visits and max(met) >= k:
                         break
+                for (tree, branch), leaves in branches.items():
+                    for part in range(slices[tree, branch]):
+                        rows.append(row)
+                        visited.append((tree, branch, part, leaves))
             some = batch.take(pa.array(rows, pa.int64()))
-            yield pa.record_batch([*some.columns, pa.array(tree_of, pa.int32()), pa.array(leaf_of, pa.int64())], ["id", "embedding", "tree", "leaf"])
-
-    visitors = asked.select("id", "embedding").mapInArrow(visiting, f"id bigint, embedding {kind}, tree int, leaf bigint")
-    keys = ["tree", "leaf", "slice"]
-    visitors = visitors.join(sizes, ["tree", "leaf"]).select("tree", "leaf", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "id", F.lit(None).cast("array<bigint>").alias("ids"), "embedding")
-    members = members.join(sizes, ["tree", "leaf"]).select("tree", "leaf", F.expr("int(pmod(xxhash64(id), slices))").alias("slice"), "id", "ids", "embedding")
+            tree, branch, part, leaves = zip(*visited) if visited else ((), (), (), ())
+            places = [pa.array(tree, pa.int32()), pa.array(branch, pa.int64()), pa.array(part, pa.int32()), pa.array(leaves, pa.list_(pa.int64()))]
+            yield pa.record_batch([*places, *some.columns], [*keys, "leaves", "id", "embedding"])
+
+    keys = ["tree", "branch", "slice"]
+    visitors = asked.select("id", "embedding").mapInArrow(visiting, f"tree int, branch bigint, slice int, leaves array<bigint>, id bigint, embedding {kind}")
+    counts = base.sparkSession.createDataFrame(
+        [(tree, branch, int(n)) for tree, row in enumerate(slices) for branch, n in enumerate(row) if n > 1], "tree int, branch bigint, slices int"
+    )
+    members = members.join(F.broadcast(counts), ["tree", "branch"], "left")
+    part = F.expr("int(pmod(xxhash64(id), coalesce(slices, 1)))")
+    members = members.select("tree", "branch", part.alias("slice"), F.array("leaf").alias("leaves"), "id", "ids", "embedding")
 
     def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_groups(batches, 3):
             starts = np.flatnonzero(group_starts([part.column(i).to_numpy() for i in range(3)])).tolist()
             for start, end in zip(starts, [*starts[1:], part.num_rows]):
-                own = part.slice(start, end - start).combine_chunks()
-                asks = own.column("ids").is_null().to_numpy()
-                asking, holding = np.flatnonzero(asks), np.flatnonzero(~asks)
-                if not len(asking) or not len(holding):
-                    continue
-                vectors, norms = _scaled(own.column("embedding").chunk(0))
-                units, ids = vectors / norms[:, None], own.column("id").to_numpy()
-                for at in range(0, len(asking), BLOCK):
-                    query, met = _nearest(units[asking[at : at + BLOCK]], units[holding], k)
-                    query, met = asking[at : at + BLOCK][query], holding[met]
-                    score = (vectors[query] * vectors[met]).sum(axis=1) / (norms[query] * norms[met])
-                    same = own.column("ids").chunk(0).take(pa.array(met))
-                    times = np.diff(same.offsets.to_numpy())
-                    yield pa.record_batch([pa.array(np.repeat(ids[query], times)), same.flatten(), pa.array(np.repeat(score, times))], ["query", "vec_id", "score"])
+                yield from _compare(part.slice(start, end - start).combine_chunks(), k)
 
+    visitors = visitors.withColumn("ids", F.lit(None).cast("array<bigint>"))
     blocks = members.unionByName(visitors).repartition(*keys).sortWithinPartitions(*keys)
     return blocks.mapInArrow(ranked, "query bigint, vec_id bigint, score double")
 
 
+def _compare(part: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` nearest vectors of each query on one branch, among those in the leaves that it visits."""
+    ids, same, leaves = part.column("id").to_numpy(), part.column("ids"), part.column("leaves")
+    asks = same.is_null().to_numpy()
+    if asks.all() or not asks.any():
+        return
+    vectors, norms = _scaled(part.column("embedding").chunk(0))
+    units = vectors / norms[:, None]
+    holding = np.flatnonzero(~asks)
+    homes = leaves.chunk(0).take(pa.array(holding)).flatten().to_numpy()
+    order = homes.argsort(kind="stable")
+    holding, homes = holding[order], homes[order]
+    for asking in np.array_split(np.flatnonzero(asks), -(-int(asks.sum()) // BLOCK)):
+        lists = leaves.chunk(0).take(pa.array(asking))
+        query, leaf = np.repeat(asking, np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
+        order = leaf.argsort(kind="stable")
+        query, leaf = query[order], leaf[order]
+        pairs = []
+        for own in np.unique(leaf):
+            visitors, met = (rows[slice(*np.searchsorted(at, [own, own + 1]))] for rows, at in ((query, leaf), (holding, homes)))
+            if len(met):
+                one, other = _nearest(units[visitors], units[met], k)
+                pairs.append((visitors[one], met[other]))
+        if not pairs:
+            continue
+        query, met = map(np.concatenate, zip(*pairs))
+        score = (vectors[query] * vectors[met]).sum(axis=1) / (norms[query] * norms[met])
+        order = np.lexsort((-score, query))
+        query, met, score = query[order], met[order], score[order]
+        last = np.minimum(np.searchsorted(query, query) + k, np.searchsorted(query, query, "right")) - 1
+        kept = score >= score[last]  # ties with the last one stay, too
+        query, score, equal = query[kept], score[kept], same.chunk(0).take(pa.array(met[kept]))
+        times = np.diff(equal.offsets.to_numpy())
+        yield pa.record_batch([pa.array(np.repeat(ids[query], times)), equal.flatten(), pa.array(np.repeat(score, times))], ["query", "vec_id", "score"])
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
