@@ -67,42 +67,45 @@ def count_words(docs: DataFrame, slip_rate: int = 97) -> DataFrame:
     return texts.where("text IS NOT NULL").mapInArrow(counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def letter_signatures(words: list[str]) -> np.ndarray:
-    """For each word, a 64-bit signature of its letters in every choice of all parts but two."""
-    letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+def letter_signatures(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, 64-bit signatures of its letters in every choice of all parts but two, and 64 bits
+    that say whether it has an even or odd number of each letter (some letters share a bit)."""
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
     word = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    mixed = (letters.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (letters + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    parts = np.zeros((len(words), PARTS), np.uint64)
+    parts, odd = np.zeros((len(words), PARTS), np.uint64), np.zeros(len(words), np.uint64)
     # A sum doesn't depend on the letters' order and counts repeats.
-    np.add.at(parts, (word, letters % PARTS), mixed ^ (mixed >> np.uint64(32)))
+    np.add.at(parts, (word, (letters % np.uint64(PARTS)).astype(np.int64)), mixed ^ (mixed >> np.uint64(32)))
+    np.bitwise_xor.at(odd, word, np.uint64(1) << letters % np.uint64(64))
     whole = parts.sum(axis=1, dtype=np.uint64)
     left_out = [whole - parts[:, a] - parts[:, b] for a, b in combinations(range(PARTS), 2)]
-    return np.stack([(s ^ np.uint64(i)) * np.uint64(0x94D049BB133111EB) for i, s in enumerate(left_out)], axis=1)
+    return np.stack([(s ^ np.uint64(i)) * np.uint64(0x94D049BB133111EB) for i, s in enumerate(left_out)], axis=1), odd
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """``word, n, near, near_n`` for every two of ``words`` (``word, n``) one letter apart, both ways round.
+    """``word, n, near, near_n`` for every two of ``words`` (``word, n``) one letter apart, once.
 
     A signature that many words share is dealt out: each of its slices meets all words in a task of
-    its own.
+    its own. Most words that share one are told apart by the bits of their letters.
     """
     ship_package(words.sparkSession)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signatures = letter_signatures(batch.column(0).to_pylist()).view(np.int64)
+            signatures, odd = letter_signatures(batch.column(0).to_pylist())
             offsets = np.arange(0, signatures.size + 1, signatures.shape[1], dtype=np.int32)
-            yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(offsets, signatures.ravel())], ["word", "n", "signatures"])
+            listed = pa.ListArray.from_arrays(offsets, signatures.view(np.int64).ravel())
+            yield pa.record_batch([*batch.columns, pa.array(odd.view(np.int64)), listed], ["word", "n", "odd", "signatures"])
 
-    rows = words.select("word", "n").mapInArrow(signed, "word string, n bigint, signatures array<bigint>")
-    rows = written(rows.select("word", "n", F.explode("signatures").alias("signature")), "word-signatures")
+    rows = words.select("word", "n").mapInArrow(signed, "word string, n bigint, odd bigint, signatures array<bigint>")
+    rows = written(rows.select("word", "n", "odd", F.explode("signatures").alias("signature")), "word-signatures")
     shared = rows.groupBy("signature").count().where("count > 1")
     slices = written(shared.select("signature", F.ceil(F.col("count") / SLICE_ROWS).cast("int").alias("slices")), "shared-signatures")
     rows = rows.join(slices, "signature")
-    own = rows.select("signature", F.expr("int(pmod(xxhash64(word), slices))").alias("slice"), "word", "n")
-    met = rows.select("signature", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    apart = (F.col("word") != F.col("near")) & (F.abs(F.length("word") - F.length("near")) <= 1) & (F.levenshtein("word", "near", 1) == 1)
+    own = rows.select("signature", F.expr("int(pmod(xxhash64(word), slices))").alias("slice"), "word", "n", "odd")
+    met = rows.select("signature", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("odd").alias("near_odd"))
+    apart = F.expr("bit_count(odd ^ near_odd) <= 2 AND word < near AND levenshtein(word, near, 1) = 1")
     return own.join(met, ["signature", "slice"]).where(apart).select("word", "n", "near", "near_n").distinct()
 
 
@@ -117,13 +120,14 @@ def spelling_forms(docs: DataFrame, min_letters: int = 5, min_count: int = 3, ra
     """
     words = count_words(docs, slip_rate).where((F.length("word") >= min_letters) & (F.col("n") >= min_count))
     words = written(words, "words")
-    near = near_words(words).groupBy("word", "n").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-    forms = near.where(F.col("best.less") <= -ratio * F.col("n"))
-    found = written(near.select("word", "n_near"), "near-counts")
-    forms = written(forms.select("word", F.col("best.near").alias("form"), (-F.col("best.less")).alias("form_n")), "forms")
+    both_ways = "inline(array(struct(word, n, near, near_n), struct(near AS word, near_n AS n, word AS near, n AS near_n)))"
+    near = near_words(words).selectExpr(both_ways).groupBy("word", "n")
+    near = near.agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
+    near = near.select("word", "n_near", F.when(F.col("best.less") <= -ratio * F.col("n"), F.col("best")).alias("best"))
+    near = written(near.select("word", "n_near", F.col("best.near").alias("form"), (-F.col("best.less")).alias("form_n")), "near-words")
 
     # Each round doubles the steps taken; counts grow with every step, so there are few.
-    roots = forms.select("word", F.col("form").alias("root"))
+    roots = near.where("form IS NOT NULL").select("word", F.col("form").alias("root"))
     while True:
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
         stepped = written(roots.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
@@ -131,6 +135,6 @@ def spelling_forms(docs: DataFrame, min_letters: int = 5, min_count: int = 3, ra
         if stepped.where("moved").isEmpty():
             break
     return (
-        words.join(found, "word", "left").join(forms, "word", "left").join(roots, "word", "left")
+        words.join(near, "word", "left").join(roots, "word", "left")
         .select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0).cast("bigint")).alias("n_near"), "form_n")
     )
