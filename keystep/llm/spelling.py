@@ -100,9 +100,10 @@ def near_words(words: DataFrame) -> DataFrame:
 
     rows = words.select("word", "n").mapInArrow(signed, "word string, n bigint, odd bigint, signatures array<bigint>")
     rows = written(rows.select("word", "n", "odd", F.explode("signatures").alias("signature")), "word-signatures")
-    shared = rows.groupBy("signature").count().where("count > 1")
-    slices = written(shared.select("signature", F.ceil(F.col("count") / SLICE_ROWS).cast("int").alias("slices")), "shared-signatures")
-    rows = rows.join(slices, "signature")
+    # Signatures of many words are few, so Spark can join their list without a shuffle of all rows.
+    frequent = rows.groupBy("signature").count().where(F.col("count") > SLICE_ROWS)
+    slices = written(frequent.select("signature", F.ceil(F.col("count") / SLICE_ROWS).cast("int").alias("slices")), "frequent-signatures")
+    rows = rows.join(slices, "signature", "left").fillna(1, ["slices"])
     own = rows.select("signature", F.expr("int(pmod(xxhash64(word), slices))").alias("slice"), "word", "n", "odd")
     met = rows.select("signature", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("odd").alias("near_odd"))
     apart = F.expr("bit_count(odd ^ near_odd) <= 2 AND word < near AND levenshtein(word, near, 1) = 1")
