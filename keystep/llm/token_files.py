@@ -1,7 +1,7 @@
 """Token ids in ORC files that can be read stripe by stripe and pruned by document id.
 
-Documents are range partitioned and sorted by ``doc_id``, so each file, stripe and row group
-covers a narrow range of ids. ORC stores the ids with its integer run-length encoding, keeps a row
+Unless they are to keep their order, documents are range partitioned and sorted by ``doc_id``, so each
+file, stripe and row group covers a narrow range of ids. ORC stores the ids with its integer run-length encoding, keeps a row
 index for every ``row_group`` documents, and a Bloom filter on ``doc_id``; a reader that filters on
 ``doc_id`` skips whole stripes by this metadata, and tasks read different stripes in parallel.
 """
@@ -25,10 +25,14 @@ from keystep.llm.tables import written
 from keystep.sources.paths import refuse_existing
 from keystep.workers import ship_package
 
+#: What the files hold: each document's place among all, and its ids.
+TOKEN_COLUMNS = "doc_id bigint, part int, place bigint, tokens array<int>"
 #: Distinct words whose ids one worker remembers.
 REMEMBERED_WORDS = 1_000_000
 #: Distinct endings, and distinct words at the start of a line, that it remembers besides.
 REMEMBERED_PARTS = 50_000
+#: Letters of the longest word that it remembers with several line breaks or marks.
+LONGEST_REMEMBERED = 200
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -36,6 +40,14 @@ class RunOfSpace(Exception):
     """A space before other white space or the text's end, which makes a word of its own."""
 
 
+def _word_ends(line: str) -> bool:
+    return bool(line) and not line[-1].isspace()
+
+
+def _word_starts(line: str) -> bool:
+    return bool(line) and not line[0].isspace()
+
+
 def _packed(ids: list[int]) -> bytes:
     packed = array("I", ids)
     if sys.byteorder == "big":
@@ -124,13 +136,17 @@ class WordEncoder(dict):
             known = stem in self
             ids = self[stem] + self._ending(word[len(stem) :])
         else:
-            line, _, rest = word.rpartition("\n")
-            if line and rest and not line[-1].isspace() and not rest[0].isspace():
-                # A single line break is a word of its own, and the next one has no space.
-                known = line in self
-                ids = self[line] + self._line_start(rest)
+            lines = word.split("\n")
+            first = len(lines)
+            # A single line break is a word of its own, and the next one has no space.
+            while first > 1 and _word_ends(lines[first - 2]) and _word_starts(lines[first - 1]):
+                first -= 1
+            if first < len(lines):
+                head, rest = "\n".join(lines[:first]), lines[first:]
+                known = len(rest) == 1 and head in self
+                ids = self[head] + b"".join(map(self._line_start, rest))
             else:
-                known, ids = True, self._direct(f" {word}")
+                known, ids = len(word) < LONGEST_REMEMBERED, self._direct(f" {word}")
         if known and len(self) < REMEMBERED_WORDS:
             self[word] = ids
         return ids
@@ -154,13 +170,15 @@ def write_token_files(
     stripe_bytes: int = 64 << 20,
     row_group: int = 1000,
     false_positives: float = 0.01,
+    keep_order: bool = False,
 ) -> None:
-    """Encode every text and write ``doc_id, part, tokens`` as ORC files under the new folder ``path``.
+    """Encode every text and write ``doc_id, part, place, tokens`` as ORC files under the new folder ``path``.
 
     ``end_id`` closes each document; a null text is an empty one. ``tokenizer_file`` is a
     byte-level BPE in the tokenizers library's JSON format, read on the driver. ``part`` numbers
-    the files' ranges of ``doc_id`` in ascending order, nulls first; within a part, rows are in
-    ascending order too. Documents that repeat a ``doc_id`` are ordered by their text's hash.
+    the files' ranges of ``doc_id`` in ascending order, nulls first, and ``place`` the documents of a part, in
+    ascending order too. Documents that repeat a ``doc_id`` are ordered by their text's hash. With
+    ``keep_order``, parts and places are those that the documents are read in, as training on a shuffled mix needs it.
     """
     spark = docs.sparkSession
     refuse_existing(spark, path)
@@ -173,20 +191,23 @@ def write_token_files(
         if tokenizer_file not in _encoders:
             _encoders[tokenizer_file] = WordEncoder(tokenizer.value)
         encode = _encoders[tokenizer_file].encode
+        before = 0
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 some = batch.slice(at, 1000)
                 ids = [encode(t.as_py() or "") + end for t in some.column(1)]
                 offsets = np.r_[0, np.cumsum([len(x) // 4 for x in ids])].astype(np.int32)
                 tokens = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), np.int32))
-                yield pa.record_batch([some.column(0), some.column(2), tokens], ["doc_id", "part", "tokens"])
+                places = pa.array(range(before, before + some.num_rows), pa.int64())
+                before += some.num_rows
+                yield pa.record_batch([some.column(0), some.column(2), places, tokens], ["doc_id", "part", "place", "tokens"])
 
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    if not keep_order:
+        docs = docs.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
     (
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        .repartitionByRange("doc_id", F.xxhash64("text"))
-        .sortWithinPartitions("doc_id", F.xxhash64("text"))
-        .select("doc_id", "text", F.spark_partition_id().alias("part"))
-        .mapInArrow(encoded, "doc_id bigint, part int, tokens array<int>")
+        docs.select("doc_id", "text", F.spark_partition_id().alias("part"))
+        .mapInArrow(encoded, TOKEN_COLUMNS)
         .write.option("orc.stripe.size", stripe_bytes)
         .option("orc.row.index.stride", row_group)
         .option("orc.bloom.filter.columns", "doc_id")
@@ -196,29 +217,29 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, part, tokens`` as written; filters on ``doc_id`` are pushed to the stripes' metadata."""
-    return spark.read.schema("doc_id bigint, part int, tokens array<int>").orc(path)
+    """``doc_id, part, place, tokens`` as written; filters on ``doc_id`` are pushed to the stripes' metadata."""
+    return spark.read.schema(TOKEN_COLUMNS).orc(path)
 
 
 def token_offsets(tokens: DataFrame) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32`` of every document of :func:`read_token_files`.
 
-    ``start`` counts the ids of all documents before it, and ``ids_crc32`` is the CRC-32 of its ids
+    ``start`` counts the ids of all documents before it in the files, and ``ids_crc32`` is the CRC-32 of its ids
     as little-endian unsigned 32-bit integers.
     """
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(2)
+            ids = batch.column(3)
             offsets = ids.offsets.to_numpy()
             flat = memoryview(np.ascontiguousarray(ids.values.to_numpy(), "<i4")).cast("B")
             sums = [zlib.crc32(flat[4 * i : 4 * j]) for i, j in zip(offsets.tolist(), offsets[1:].tolist())]
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(np.diff(offsets).astype(np.int64)), pa.array(sums, pa.int64())], ["doc_id", "part", "n_tokens", "ids_crc32"])
+            yield pa.record_batch([*batch.columns[:3], pa.array(np.diff(offsets).astype(np.int64)), pa.array(sums, pa.int64())], ["doc_id", "part", "place", "n_tokens", "ids_crc32"])
 
-    docs = written(tokens.mapInArrow(summed, "doc_id bigint, part int, n_tokens bigint, ids_crc32 bigint"), "token-counts")
+    docs = written(tokens.mapInArrow(summed, "doc_id bigint, part int, place bigint, n_tokens bigint, ids_crc32 bigint"), "token-counts")
     parts = docs.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
     before = "sum(part_tokens) OVER (ORDER BY part) - part_tokens AS part_start"  # one row for each part
-    within = "sum(n_tokens) OVER (PARTITION BY part ORDER BY doc_id, ids_crc32, n_tokens ROWS UNBOUNDED PRECEDING) - n_tokens"
+    within = "sum(n_tokens) OVER (PARTITION BY part ORDER BY place ROWS UNBOUNDED PRECEDING) - n_tokens"
     return (
         docs.join(written(parts.selectExpr("part", before), "part-starts"), "part")
         .selectExpr("doc_id", f"part_start + {within} AS start", "n_tokens", "ids_crc32")

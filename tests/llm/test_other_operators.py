@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from keystep.llm import embedding_dedup, queries
 from keystep.llm.components import connected_components
@@ -104,6 +105,36 @@ def test_words_encode_like_whole_texts():
         assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_word_encoder_takes_long_lists_of_lines():
+    from tokenizers import Tokenizer
+
+    whole, words = Tokenizer.from_file(default_tokenizer_file()), WordEncoder(open(default_tokenizer_file(), encoding="utf-8").read())
+    rng = random.Random(6)
+    pieces = ["a1", "b", "7", "", "x\t", "\ty", "end.", "...", "\r", "two words", "é!"]
+    texts = ["\n".join(map(str, range(100_000))), "\n\n".join("ab" * 20_000), *("\n".join(rng.choices(pieces, k=12)) for _ in range(300))]
+    for text in texts:
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_token_files_place_documents_where_they_lie(spark, scratch):
+    docs = spark.createDataFrame([(i % 50, f"text {i} " * (1 + i % 7), "a", 0, 0) for i in range(1000)], DOCS)
+    mixed = mix_sources(docs, size=3.0).repartition(4, "text").sortWithinPartitions(F.xxhash64("text"))
+    for name, keep_order in (("sorted", False), ("mixed", True)):
+        write_token_files(mixed, f"{scratch}/{name}", default_tokenizer_file(), keep_order=keep_order)
+        files = read_token_files(spark, f"{scratch}/{name}")
+        rows = sorted(files.collect(), key=lambda r: (r.part, r.place))
+        stream = np.array([i for r in rows for i in r.tokens], "<u4")
+        ids = [r.doc_id for r in rows]
+        assert len(ids) == mixed.count() and (ids == sorted(ids)) is not keep_order
+        placed = sorted(token_offsets(files).collect(), key=lambda r: r.start)
+        assert [r.doc_id for r in placed] == ids
+        for r in placed:
+            assert zlib.crc32(stream[r.start : r.start + r.n_tokens].tobytes()) == r.ids_crc32
+    write_token_files(mix_sources(docs, size=3.0), f"{scratch}/shuffled", default_tokenizer_file(), keep_order=True)
+    ids = [r.doc_id for r in sorted(read_token_files(spark, f"{scratch}/shuffled").collect(), key=lambda r: (r.part, r.place))]
+    assert sum(a == b for a, b in zip(ids, ids[1:])) < 0.06 * len(ids)  # 0.02 by chance
+
+
 @pytest.mark.parametrize("change", ["splitter", "normalizer", "added token"])
 def test_other_tokenizers_encode_whole_texts(change):
     from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
