@@ -40,9 +40,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's place in the token files that the model trains on."""
+    """Each document's place in the token files that the model trains on, in the order of the mix."""
     path = scratch_path(spark, "training-tokens")
-    write_token_files(docs, path, default_tokenizer_file())
+    write_token_files(docs, path, default_tokenizer_file(), keep_order=True)
     return token_offsets(read_token_files(spark, path))
 
 
