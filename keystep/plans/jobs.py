@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keystep.functions.records import from_json_records, infer_key_set, key_set_from_lines, quarantine_key_lines
+from keystep.functions.records import from_json_records, infer_key_set, json_record, key_set_from_lines, quarantine_key_lines
 from keystep.functions.timestamps import format_timestamps as render_timestamps
 from keystep.operators.catalog import (
     extension_index_steps as index_steps,
@@ -33,6 +33,7 @@ from keystep.operators.catalog import (
     walk_step_sizes as step_sizes,
 )
 from keystep.operators.collation import collation_key_collisions as collisions
+from keystep.operators.estimates import daily_summaries, estimates_since
 from keystep.operators.filters import filter_all as keep_all
 from keystep.operators.filters import filter_number as keep_number
 from keystep.operators.filters import filter_range as keep_range
@@ -43,10 +44,13 @@ from keystep.operators.keys import bucket_keys as tag_ranges
 from keystep.operators.keys import distinct_keys as distinct_values
 from keystep.operators.keys import key_bounds as bounds
 from keystep.operators.keys import key_quantile_ranges as quantile_ranges
+from keystep.operators.keys import key_ranges
 from keystep.operators.keys import range_key_counts as range_counts
 from keystep.operators.ranking import assign_batches as tag_batches
 from keystep.operators.ranking import rank_keys as rank
 from keystep.operators.snapshots import snapshot_delta
+from keystep.operators.verify import missing_tuples
+from keystep.operators.verify import unmatched_keys as unmatched
 from keystep.plans.walk import add_column, dump_records, first_column, index_walk, snapshot_walk
 from keystep.sources.keysets import read_batches, read_key_set as read_key_folder, write_batches as write_batch_folders
 from keystep.sources.keysets import write_key_set
@@ -638,3 +642,47 @@ SELECT g.run_name, batch, committed, data_files, CAST(data_bytes AS BIGINT) AS d
        CASE WHEN batch IS NULL THEN run_last ELSE folder_last END AS last_modified
 FROM g JOIN r USING (run_name) WHERE batch IS NOT NULL OR has_direct
 """
+
+
+# Checks before and after a dump
+
+
+def nightly_dump_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The index tuples that a year of nightly dumps missed, as their rows were logged after midnight.
+
+    The dumps are written first, one folder for each day, and read back for the comparison.
+    """
+    view = table(spark, sf_dir, "view_log").where("account_id IS NOT NULL AND seen_at IS NOT NULL")
+    columns = ["account_id", "seen_at", "item_id"]
+    day = F.to_date("seen_at")
+    timely = view.where(F.col("logged_at") < F.date_add(day, 1).cast("timestamp_ntz")).select(*columns).distinct()
+    dumps = scratch_path(spark, "nightly-dumps")
+    records = timely.select(day.alias("dump_day"), json_record(timely, "micros").alias("value"))
+    records.hint("rebalance", "dump_day").write.partitionBy("dump_day").text(dumps)
+
+    source = view.select(*columns)
+    dumped = from_json_records(spark.read.schema("value string, dump_day date").text(dumps).select("value"), "value", source.schema)
+    accounts = key_ranges(source, "account_id", SCAN_RANGES).range_id(F.col("account_id"))
+    missing = missing_tuples(source, dumped, {"dump_day": day, "accounts": accounts}).select(day.alias("dump_day"), *columns)
+    return dump_records(missing, scratch_path(spark, "missed-tuples"), "micros").drop("value")
+
+
+LATE_TUPLES_SQL = """
+SELECT CAST(seen_at AS DATE) AS dump_day, account_id, seen_at, item_id
+FROM view_log WHERE account_id IS NOT NULL AND seen_at IS NOT NULL
+GROUP BY ALL
+HAVING min(logged_at) >= CAST(seen_at AS DATE) + INTERVAL 1 DAY
+"""
+
+
+def unmatched_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The (account_id, seen_at) key records that match no row of view_log, and why."""
+    return unmatched(account_seen_keys(spark, sf_dir), table(spark, sf_dir, "view_log"), "account_id", "seen_at", "unknown_account")
+
+
+def cutoff_key_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """About how many accounts, items and pairs a dump since each day would hold, from stored daily summaries."""
+    path = scratch_path(spark, "daily-summaries")
+    keys = {"accounts": ["account_id"], "items": ["item_id"], "pairs": ["item_id", "account_id"]}
+    daily_summaries(table(spark, sf_dir, "view_log"), "seen_at", keys).write.parquet(path)
+    return estimates_since(spark.read.parquet(path)).withColumnRenamed("day", "cutoff_day")

@@ -36,6 +36,7 @@ CASES = [
     (jobs.run_batch_status, jobs.RUN_FOLDER_STATUS_SQL),
     (jobs.live_table_snapshot_dump, jobs.SNAPSHOT_TUPLES_SQL),
     (jobs.snapshot_delta_dump, jobs.SNAPSHOT_DELTA_SQL),
+    (jobs.nightly_dump_check, jobs.LATE_TUPLES_SQL),
 ]
 
 
