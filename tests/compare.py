@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("view_log", "stock_counts", "key_lines", "run_files", "index_catalog", "view_log_versions", "source_transactions")
+TABLES = ("view_log", "stock_counts", "key_lines", "run_files", "index_catalog", "view_log_versions", "source_transactions", "source_faults")
 
 
 def _norm(v):
