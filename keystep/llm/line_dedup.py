@@ -17,17 +17,22 @@ from keystep.sources.paths import delete_own, scratch_path
 #: Runs of one level that are compacted into one of the next.
 FAN_IN = 2
 HASH = ["hash", "hash2"]
+#: Groups that a document's common lines are searched by.
+HASH_GROUPS = 256
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
-def line_hash(line: Column) -> Column:
-    """128 bits of the line without ASCII white space at its ends and with A-Z in lower case."""
+def line_key(line: Column) -> Column:
+    """The line without ASCII white space at its ends and with A-Z in lower case."""
     line = F.trim(line, F.lit(WHITE_SPACE))
     # lower() would change other letters too; on ASCII text it does the same, and faster.
     ascii_only = F.octet_length(line) == F.char_length(line)
-    line = F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
-    hashed = F.struct(F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("hash2"))
-    return F.when(line != "", hashed)
+    return F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+
+
+def key_hash(key: Column) -> Column:
+    """128 bits of a line's key; null for a blank line."""
+    return F.when(key != "", F.struct(F.xxhash64(key).alias("hash"), F.xxhash64(F.lit(1), key).alias("hash2")))
 
 
 def _lines(text: str = "text") -> Column:
@@ -36,7 +41,8 @@ def _lines(text: str = "text") -> Column:
 
 def _document_hashes(docs: DataFrame, *columns: Column) -> DataFrame:
     """``columns, hash, hash2`` for each distinct line of each document that isn't blank."""
-    hashes = F.array_compact(F.array_distinct(F.transform(_lines(), line_hash)))
+    # Strings are told apart by a hash table, unlike the structures of their hashes.
+    hashes = F.array_compact(F.transform(F.array_distinct(F.transform(_lines(), line_key)), key_hash))
     return docs.select(*columns, F.explode(hashes).alias("line")).select(*docs.select(*columns).columns, "line.*")
 
 
@@ -106,10 +112,14 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4) ->
         runs.add(arrived.where(F.col("batch") == n).groupBy(*HASH).agg(F.count("*").alias("n_docs")))
     common = written(runs.common_lines(), "all-common-lines")
 
-    found = arrived.join(common, HASH)
-    found = written(found.groupBy("held_by").agg(F.collect_set(F.struct(*HASH)).alias("common")), "documents-with-common-lines")
+    # Each document's common lines are kept by groups of their hashes, so that a long list needn't be searched through.
+    group = F.pmod("hash", F.lit(HASH_GROUPS)).cast("int")
+    found = arrived.join(common, HASH).repartition("held_by").groupBy("held_by", group.alias("group")).agg(F.collect_set(F.struct(*HASH)).alias("own"))
+    found = found.groupBy("held_by").agg(F.map_from_entries(F.collect_list(F.struct("group", "own"))).alias("common"))
+    found = written(found, "documents-with-common-lines")
     delete_own(docs.sparkSession, staged)
-    stays = lambda line: ~F.coalesce(F.array_contains("common", line_hash(line)), F.lit(False))
+    in_group = lambda h: F.array_contains(F.try_element_at("common", F.pmod(h["hash"], F.lit(HASH_GROUPS)).cast("int")), h)
+    stays = lambda line: ~F.exists(F.array(key_hash(line_key(line))), lambda h: F.coalesce(in_group(h), F.lit(False)))
     return (
         docs.select("doc_id", _lines().alias("lines"))
         .join(found.hint("merge"), F.col("doc_id").eqNullSafe(F.col("held_by")), "left")

@@ -14,9 +14,11 @@ of the kinds of clause are learned from labelled documents.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -101,13 +103,15 @@ class ClauseScorer:
             for end, (n, word, longer) in self.stems.iter(text)
             if (end < n or not text[end - n].isalpha()) and (found := longer if text[end + 1 : end + 2].isalpha() else word)
         ]
+        hits.sort(key=itemgetter(0))  # of those at one place, the longest stays last
+        places = [at for at, *_ in hits]
         done = 0
-        for at, *_ in hits:
+        for first, at in enumerate(places):
             if at < done:
                 continue  # in the clause of an earlier hit
             start = max(text.rfind(c, done, at) for c in ".!?;:\n") + 1 or done
             done = m.start() if (m := _CLAUSE_END.search(text, at)) else len(text)
-            symbols = {p: (symbol, strength) for p, symbol, strength in hits if start <= p < done}
+            symbols = {p: (symbol, strength) for p, symbol, strength in hits[first : bisect_left(places, done)]}
             state, total = 0, 0.0
             for m in _WORD.finditer(text, start, done):
                 symbol, strength = symbols.get(m.start(), (OTHER, 0.0))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -315,3 +316,10 @@ def test_toxicity_without_labels(spark):
     assert {r.doc_id: r.predicted for r in score_toxicity(odd, model).collect()} == {1: 0, None: 1}
     assert score_toxicity(docs.limit(0), model).count() == 0
     assert [r.doc_id for r in drop_toxic(odd, model).collect()] == [1]
+
+
+def test_long_texts_of_insults_take_linear_time():
+    score, insult = ClauseScorer(ToxicityModel()).features, "You are an idiot. Nice day, they said! "  # made up for the test
+    start = time.monotonic()
+    assert score(insult * 25_000) == pytest.approx(25_000 * score(insult))
+    assert time.monotonic() - start < 20
