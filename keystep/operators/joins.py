@@ -43,7 +43,7 @@ def extend_keys(
     row; a record repeated k times gives its rows k times.
 
     Spark chooses the join from the sides' sizes. The table's rows are de-duplicated
-    after the join, by a shuffle on all columns, so the join may split a hot key.
+    after the join, first within each task and then by a shuffle on all columns, so the join may split a hot key.
     """
     key_cols = [c for c in keys.columns if c not in carry]
     if column in keys.columns:
@@ -56,8 +56,10 @@ def extend_keys(
     pairs = table.select(*[quoted(k).alias(r) for k, r in zip(key_cols, renamed)], quoted(column).alias("_new"))
     cond = null_safe_condition(tally, pairs, zip(key_cols, renamed))
     out_cols = [quoted(c) for c in key_cols + list(carry)] + ["_copies", "_new"]
-    # Without this shuffle of its own, the de-duplication would keep each key's rows in one task.
-    matched = pairs.join(tally, cond, "inner").select(*out_cols).repartition(*out_cols).distinct()
+    # As one value, the row is grouped by a shuffle of its own, with repeats combined before it. By columns, Spark
+    # would reuse the join's partitions and keep each key's rows in one task.
+    row = F.struct(*[F.col(c) if isinstance(c, str) else c for c in out_cols]).alias("_row")
+    matched = pairs.join(tally, cond, "inner").select(row).distinct().select("_row.*")
     return matched.select(
         *[quoted(c) for c in keys.columns],
         F.col("_new").alias(column),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from keystep.operators.filters import filter_all, filter_time
+from keystep.operators.joins import extend_keys
 from keystep.operators.ranking import rank_keys
 from keystep.plans.jobs import table
 from keystep.plans.walk import index_walk
@@ -37,3 +38,12 @@ def test_ranking_has_no_unpartitioned_window_over_keys(spark, sf001):
     ranked = rank_keys(table(spark, sf001, "view_log").select("account_id"), "account_id")
     plan = _plan(ranked)
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def test_extended_rows_are_combined_before_a_shuffle_of_their_own(spark, sf001):
+    view = table(spark, sf001, "view_log")
+    for hint in ("broadcast", "merge"):
+        plan = _plan(extend_keys(view.select("account_id").hint(hint), view, "seen_at"))
+        join = plan.index("Join")
+        above = plan[:join]
+        assert above.count("HashAggregate") == 2 and above.count("Exchange hashpartitioning(_row") == 1
