@@ -64,7 +64,7 @@ def compose(*transducers: dict[tuple[int, int], int]) -> dict[tuple[int, int], i
 
 
 CLAUSES = compose(INSULTS, THREATS, AIMED, NEGATED, REPORTED)
-_CLAUSE_END = re.compile(r"[.!?;:\n]")
+_CLAUSE_END = re.compile(r"[.,!?;:\n]")
 _WORD = re.compile(r"[^\W\d_][\w'’]*")
 #: Kinds of clause: the states' bits for threat, aimed, negated and reported.
 KINDS = 16
@@ -79,7 +79,7 @@ class ToxicityModel:
 
     insults: dict[str, float] = field(default_factory=lambda: {form: 1.0 for w in INSULTING for form in (w, f"{w}-")})
     #: By kind; aimed clauses count for more, negated and reported ones for less, until labels say otherwise.
-    weights: list[float] = field(default_factory=lambda: [(2.5, 5.0)[k & 1] * 1.5 ** (k >> 1 & 1) * 0.5 ** ((k >> 2 & 1) + (k >> 3 & 1)) for k in range(KINDS)])
+    weights: list[float] = field(default_factory=lambda: [(2.0, 5.0)[k & 1] * 1.5 ** (k >> 1 & 1) * 0.5 ** ((k >> 2 & 1) + (k >> 3 & 1)) for k in range(KINDS)])
     bias: float = -1.5
 
 
@@ -109,7 +109,7 @@ class ClauseScorer:
         for first, at in enumerate(places):
             if at < done:
                 continue  # in the clause of an earlier hit
-            start = max(text.rfind(c, done, at) for c in ".!?;:\n") + 1 or done
+            start = max(text.rfind(c, done, at) for c in ".,!?;:\n") + 1 or done
             done = m.start() if (m := _CLAUSE_END.search(text, at)) else len(text)
             symbols = {p: (symbol, strength) for p, symbol, strength in hits[first : bisect_left(places, done)]}
             state, total = 0, 0.0

@@ -323,3 +323,9 @@ def test_long_texts_of_insults_take_linear_time():
     start = time.monotonic()
     assert score(insult * 25_000) == pytest.approx(25_000 * score(insult))
     assert time.monotonic() - start < 20
+
+
+def test_negation_reaches_no_further_than_its_clause():
+    # made-up sentences for the test
+    score = ClauseScorer(ToxicityModel()).score
+    assert score("You are not kind, you idiot") > 0.5 > max(map(score, ("You are not an idiot", "idiot")))
