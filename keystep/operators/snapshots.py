@@ -1,4 +1,4 @@
-"""What changed between two snapshots of a table whose server keeps every row version.
+"""Snapshots of a table whose server keeps every row version, and what changed between two of them.
 
 A version is visible at an instant if the transaction that wrote it had committed by then and the
 one that ended it, if any, had not. Only commit times count: transactions overlap, so neither their
@@ -17,6 +17,24 @@ from keystep.functions.records import quoted
 ADDED, REMOVED = "added", "removed"
 
 
+def snapshot_tuples(versions: DataFrame, transactions: DataFrame, columns: Sequence[str], at: object) -> DataFrame:
+    """The distinct tuples of ``columns`` that a reader saw at the instant ``at``.
+
+    The tables and the treatment of NULL are those of :func:`snapshot_delta`. What commits later
+    changes nothing, however early its transaction began, so the snapshot can be read in many steps.
+    """
+    commits = transactions.where(F.col("committed_at") <= F.lit(at))
+    tuples = [quoted(c) for c in columns]
+    return (
+        versions.where(tuples[0].isNotNull())
+        .select(*tuples, "created_tx", "deleted_tx")
+        .join(commits.select(F.col("tx_id").alias("_created")), F.col("created_tx") == F.col("_created"), "left_semi")
+        .join(commits.select(F.col("tx_id").alias("_deleted")), F.col("deleted_tx") == F.col("_deleted"), "left_anti")
+        .select(*tuples)
+        .distinct()
+    )
+
+
 def snapshot_delta(
     versions: DataFrame, transactions: DataFrame, columns: Sequence[str], earlier: object, later: object
 ) -> DataFrame:

@@ -48,10 +48,11 @@ from keystep.operators.keys import key_ranges
 from keystep.operators.keys import range_key_counts as range_counts
 from keystep.operators.ranking import assign_batches as tag_batches
 from keystep.operators.ranking import rank_keys as rank
-from keystep.operators.snapshots import snapshot_delta
+from keystep.operators.snapshots import snapshot_delta, snapshot_tuples
 from keystep.operators.verify import missing_tuples
 from keystep.operators.verify import unmatched_keys as unmatched
-from keystep.plans.walk import add_column, dump_records, first_column, index_walk, snapshot_walk
+from keystep.plans.walk import add_column, dump_records, first_column, index_walk
+from keystep.plans.stored_index import open_index, store_index
 from keystep.sources.keysets import read_batches, read_key_set as read_key_folder, write_batches as write_batch_folders
 from keystep.sources.keysets import write_key_set
 from keystep.sources.paths import scratch_path
@@ -262,16 +263,13 @@ def index_walk_dump(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def live_table_snapshot_dump(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Distinct (account_id, seen_at, item_id) of view_log as of one insert-time high-water mark,
-    dumped; rows logged after the mark (still arriving) are left out of the whole walk."""
-    walk, _ = snapshot_walk(
-        table(spark, sf_dir, "view_log"),
-        ["account_id", "seen_at", "item_id"],
-        "logged_at",
-        catalog=table(spark, sf_dir, "index_catalog"),
-        table_name="view_log",
-    )
-    return dump_records(walk, scratch_path(spark, "live_table_snapshot_dump")).drop("value")
+    """The distinct (account_id, seen_at, item_id) of the live view_log as a reader saw them at the
+    start of 2017-01-06, dumped; what was committed later is left out, however early it was begun."""
+    columns = ["account_id", "seen_at", "item_id"]
+    require_index_order(table(spark, sf_dir, "index_catalog"), "view_log", columns)
+    versions, transactions = table(spark, sf_dir, "view_log_versions"), table(spark, sf_dir, "source_transactions")
+    seen = snapshot_tuples(versions, transactions, columns, dt.datetime(2017, 1, 6))
+    return dump_records(seen, scratch_path(spark, "live_table_snapshot_dump")).drop("value")
 
 
 def snapshot_delta_dump(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -573,8 +571,10 @@ WHERE account_id IS NOT NULL AND seen_at >= TIMESTAMP '2016-12-01' AND seen_at <
 """
 
 SNAPSHOT_TUPLES_SQL = """
-SELECT DISTINCT account_id, seen_at, item_id FROM view_log
-WHERE account_id IS NOT NULL AND logged_at <= (SELECT max(logged_at) FROM view_log)
+SELECT DISTINCT account_id, seen_at, item_id FROM view_log_versions AS v
+WHERE account_id IS NOT NULL
+  AND EXISTS (SELECT 1 FROM source_transactions AS t WHERE t.tx_id = v.created_tx AND t.committed_at <= TIMESTAMP '2017-01-06')
+  AND NOT EXISTS (SELECT 1 FROM source_transactions AS t WHERE t.tx_id = v.deleted_tx AND t.committed_at <= TIMESTAMP '2017-01-06')
 """
 
 SNAPSHOT_DELTA_SQL = """
@@ -686,3 +686,20 @@ def cutoff_key_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
     keys = {"accounts": ["account_id"], "items": ["item_id"], "pairs": ["item_id", "account_id"]}
     daily_summaries(table(spark, sf_dir, "view_log"), "seen_at", keys).write.parquet(path)
     return estimates_since(spark.read.parquet(path)).withColumnRenamed("day", "cutoff_day")
+
+
+def add_column_stored(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The account and the (account_id, seen_at) key sets, each extended by its next index column.
+
+    Both steps of the index are stored first. Later key sets can then be extended without reading or
+    shuffling view_log again. ``item_id`` is NULL for the accounts' rows, and ``step`` names the column added.
+    """
+    view, folder = table(spark, sf_dir, "view_log"), scratch_path(spark, "stored-index")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    extended = []
+    for keys, column in ((account_keys(spark, sf_dir), "seen_at"), (account_seen_keys(spark, sf_dir), "item_id")):
+        store_index(view, keys.columns, column, f"{folder}/{column}", buckets)
+        index = open_index(spark, f"{folder}/{column}")
+        index.store_keys(keys, f"{folder}/keys-for-{column}")
+        extended.append(index.extend(spark, f"{folder}/keys-for-{column}").withColumn("step", F.lit(column)))
+    return extended[0].unionByName(extended[1], allowMissingColumns=True).select("step", "account_id", "seen_at", "item_id")

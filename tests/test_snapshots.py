@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from keystep.operators.joins import restore_times
-from keystep.operators.snapshots import snapshot_delta
+from keystep.operators.snapshots import snapshot_delta, snapshot_tuples
 
 DAY = dt.datetime(2020, 1, 1)
 
@@ -38,6 +38,11 @@ def test_snapshot_delta_follows_commits(spark):
     found = snapshot_delta(versions, transactions, ["a", "b"], DAY, at(days=1)).collect()
     assert set(map(tuple, found)) == {(1, 11, "removed"), (1, 12, "added"), (1, 13, "added"), (2, None, "added")}
     assert len(found) == 4
+    # The law that joins them: the earlier snapshot with the changes made is the later one.
+    earlier, later = ([tuple(r) for r in snapshot_tuples(versions, transactions, ["a", "b"], day).collect()] for day in (DAY, at(days=1)))
+    assert sorted(earlier, key=str) == [(1, 10), (1, 11), (1, 15), (1, 18)]
+    changed = {kind: {tuple(r)[:2] for r in found if r.change == kind} for kind in ("added", "removed")}
+    assert set(later) == set(earlier) - changed["removed"] | changed["added"] and len(later) == len(set(later))
     assert snapshot_delta(versions.limit(0), transactions, ["a", "b"], DAY, at(days=1)).isEmpty()
 
 
