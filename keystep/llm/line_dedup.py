@@ -1,22 +1,28 @@
 """Removing lines that many documents share, with levelled sorted runs of line hashes.
 
 Documents arrive in batches. A batch's lines are first merge-anti-joined with the run of lines
-already known to be common, which need no more counting; the rest becomes a new run, sorted by hash,
-with the number of documents that hold each line. Whenever a level has ``FAN_IN`` runs, they are
-compacted into one run of the next level. Lines that reach the limit in any run go to the common run. In the end every document drops the lines found there. All of it is DataFrame operations.
+already known to be common, which need no more counting; the rest becomes a new run with the number of
+documents that hold each line. Two runs of one level are merged into one of the next. Lines that reach
+the limit in any run go to the common run. In the end every document drops the lines found there. All of
+it is DataFrame operations. Runs lie in buckets by hash and are sorted there, so that old ones are merged
+and joined bucket by bucket, without a shuffle.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keystep.llm.tables import written
-from keystep.sources.paths import delete_own, scratch_path
+from keystep.sources.bucketed import read_bucketed, write_bucketed
+from keystep.sources.paths import delete_own, path_exists, scratch_path
 
-#: Runs of one level that are compacted into one of the next.
-FAN_IN = 2
 HASH = ["hash", "hash2"]
+RUN = T.StructType([T.StructField(name, T.LongType()) for name in (*HASH, "n_docs")])
 #: Groups that a document's common lines are searched by.
 HASH_GROUPS = 256
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -47,67 +53,106 @@ def _document_hashes(docs: DataFrame, *columns: Column) -> DataFrame:
 
 
 class LineRuns:
-    """The levelled runs of one corpus, in the cluster's shared folder."""
-
-    def __init__(self, spark: SparkSession, min_docs: int):
-        self.spark, self.min_docs = spark, min_docs
-        self.levels: list[list[str]] = []
-        self.common: list[str] = []
+    """The levelled runs of one corpus in the folder ``path``; later sessions can open it and add to it.
 
-    def _save(self, counts: DataFrame, name: str) -> str:
-        path = scratch_path(self.spark, name)
-        counts.select(*HASH, "n_docs").sortWithinPartitions(*HASH).write.parquet(path)
-        return path
+    A new folder gets ``buckets`` buckets, or as many as the session's shuffles have partitions, and
+    keeps the limit ``min_docs``. Runs that are merged into others are deleted by the session that
+    made them; those of earlier sessions stay on disk. One session at a time may add batches.
+    """
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        schema = "hash bigint, hash2 bigint, n_docs bigint"
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+    def __init__(self, spark: SparkSession, path: str, min_docs: int, buckets: int | None = None):
+        self.spark, self.path = spark, path
+        self.made: set[str] = set()
+        self.state = {"version": 0, "min_docs": min_docs, "buckets": buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), "levels": [], "common": None}
+        if path_exists(spark, f"{path}/states"):
+            states = [json.loads(row.value) for row in spark.read.text(f"{path}/states").collect()]  # one small row for each batch
+            self.state = max(states, key=lambda state: state["version"])
+            if self.state["min_docs"] != min_docs:
+                raise ValueError(f"the runs in {path} were made for lines in {self.state['min_docs']} documents")
+
+    def _save(self, run: DataFrame) -> str:
+        name = f"run-{uuid.uuid4().hex}"
+        write_bucketed(run.select(*HASH, "n_docs"), f"{self.path}/{name}", HASH, self.state["buckets"])
+        self.made.add(name)
+        return name
+
+    def read(self, name: str) -> DataFrame:
+        return read_bucketed(self.spark, f"{self.path}/{name}", RUN, HASH, self.state["buckets"])
+
+    def _remember(self) -> None:
+        """Note the runs in use; until then, a failed batch has changed nothing."""
+        self.state["version"] += 1
+        self.spark.createDataFrame([(json.dumps(self.state),)], "value string").coalesce(1).write.mode("append").text(f"{self.path}/states")
+        in_use = {self.state["common"], *(name for level in self.state["levels"] for name in level)}
+        for name in self.made - in_use:
+            delete_own(self.spark, f"{self.path}/{name}")
+        self.made &= in_use
+
+    def fresh(self, counts: DataFrame) -> DataFrame:
+        """The lines of ``counts`` that aren't known to be common, dealt like the runs."""
+        counts = counts.repartition(self.state["buckets"], *HASH)
+        return counts.join(self.read(self.state["common"]).hint("merge"), HASH, "left_anti") if self.state["common"] else counts
 
     def add(self, counts: DataFrame) -> None:
         """Add a batch's lines: ``hash, hash2, n_docs``, one row for each line."""
-        fresh = counts.join(self._read(self.common), HASH, "left_anti") if self.common else counts
-        self._add_run(0, self._save(fresh, "line-run"))
-
-    def _add_run(self, level: int, path: str) -> None:
-        self.common.append(self._save(self._read([path]).where(F.col("n_docs") >= self.min_docs), "common-lines"))
-        if level == len(self.levels):
-            self.levels.append([])
-        self.levels[level].append(path)
-        if len(self.levels[level]) == FAN_IN:
-            runs, self.levels[level] = self.levels[level], []
-            self._add_run(level + 1, self._compact(runs))
-
-    def _compact(self, runs: list[str]) -> str:
-        """One run of those lines of ``runs`` that aren't in the common run yet."""
-        rest = self._read(runs).where(F.col("n_docs") < self.min_docs)
-        merged = self._save(rest.groupBy(*HASH).agg(F.sum("n_docs").alias("n_docs")), "line-run")
-        for path in runs:
-            delete_own(self.spark, path)
-        return merged
+        self._add_run(0, self._save(self.fresh(counts)))
+        self._remember()
+
+    def _note_common(self, name: str) -> None:
+        common = self.read(name).where(F.col("n_docs") >= self.state["min_docs"])
+        self.state["common"] = self._save(merged_runs(self.read(self.state["common"]), common) if self.state["common"] else common)
+
+    def _add_run(self, level: int, name: str) -> None:
+        self._note_common(name)
+        levels = self.state["levels"]
+        levels.extend([] for _ in range(level + 1 - len(levels)))
+        levels[level].append(name)
+        if len(levels[level]) == 2:
+            runs, levels[level] = levels[level], []
+            self._add_run(level + 1, self._compact(*runs))
+
+    def _compact(self, first: str, second: str) -> str:
+        """One run of those lines of two that neither has in enough documents by itself."""
+        rest = [self.read(name).where(F.col("n_docs") < self.state["min_docs"]) for name in (first, second)]
+        return self._save(merged_runs(*rest))
 
     def common_lines(self) -> DataFrame:
-        """``hash, hash2`` of all lines that at least ``min_docs`` of the documents so far hold."""
-        runs = [path for level in self.levels for path in level]
+        """``hash, hash2`` of all lines that at least ``min_docs`` of the documents so far hold.
+
+        Read them before the next batch is added.
+        """
+        runs = [name for level in self.state["levels"] for name in level]
         if len(runs) > 1:
-            self.levels = [[] for _ in self.levels]
-            self._add_run(len(self.levels), self._compact(runs))
-        return self._read(self.common).select(*HASH).distinct()
+            while len(runs) > 1:  # the smallest first
+                runs[:2] = [self._compact(*runs[:2])]
+                self._note_common(runs[0])
+            self.state["levels"] = [*([] for _ in self.state["levels"]), runs]
+            self._remember()
+        return self.read(self.state["common"]).select(*HASH) if self.state["common"] else self.spark.createDataFrame([], T.StructType(RUN[:2]))
+
+
+def merged_runs(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The lines of two runs, with their documents added up."""
+    a, b = first.alias("a"), second.alias("b")
+    total = F.coalesce("a.n_docs", F.lit(0)) + F.coalesce("b.n_docs", F.lit(0))
+    return a.join(b, HASH, "full_outer").select(*HASH, total.alias("n_docs"))
 
 
-def drop_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4) -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4, runs_path: str | None = None) -> DataFrame:
     """``doc_id, text, n_lines, n_dropped``: the texts without lines that ``min_docs`` documents hold.
 
     Lines end at ``\\n`` and are compared without ASCII white space at their ends and case of A-Z;
     blank lines always stay. ``n_lines`` counts the lines before. A null text is one empty line.
     Rows are documents, also those that repeat a ``doc_id`` or have none. The documents are taken in
-    ``batches`` of similar size.
+    ``batches`` of similar size. With ``runs_path``, the documents that earlier calls took with the same
+    folder count too, so that a growing corpus is counted only once; else the runs are kept in a new folder.
     """
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int").alias("batch")
     staged = scratch_path(docs.sparkSession, "line-batches")
     # The texts are split and hashed once, for the runs and for finding the common lines again.
     _document_hashes(docs, F.col("doc_id").alias("held_by"), batch).write.partitionBy("batch").parquet(staged)
     arrived = docs.sparkSession.read.schema(f"held_by {docs.schema['doc_id'].dataType.simpleString()}, hash bigint, hash2 bigint, batch int").parquet(staged)
-    runs = LineRuns(docs.sparkSession, min_docs)
+    runs = LineRuns(docs.sparkSession, runs_path or scratch_path(docs.sparkSession, "line-runs"), min_docs)
     for n in range(batches):
         runs.add(arrived.where(F.col("batch") == n).groupBy(*HASH).agg(F.count("*").alias("n_docs")))
     common = written(runs.common_lines(), "all-common-lines")
