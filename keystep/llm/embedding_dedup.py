@@ -6,7 +6,8 @@ query visits the cells nearest to it, in the order of a multi-sequence traversal
 there is verified by its exact cosine. How many cells it visits is measured on two kinds of links: those
 of a sample of queries, found by brute force over all vectors, and trial links, which join sampled
 vectors with points moved away from them as far as a link can reach. The trial links keep the recall up
-where near-duplicates are too rare for the sample to hold any.
+where near-duplicates are too rare for the sample to hold any. The codebooks grow with the table, so that
+cells stay small: four times the vectors get four times the cells.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def traversal(vectors: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray], cel
     d1, d2 = _square_distances(vectors[:, :half], left), _square_distances(vectors[:, half:], right)
     o1, o2 = d1.argsort(axis=1, kind="stable"), d2.argsort(axis=1, kind="stable")
     d1, d2 = np.take_along_axis(d1, o1, 1), np.take_along_axis(d2, o2, 1)
-    a, b = np.array([(a, b) for a in range(len(left)) for b in range(len(right)) if (a + 1) * (b + 1) <= cells]).T
+    a, b = np.array([(a, b) for a in range(min(len(left), cells)) for b in range(min(len(right), cells // (a + 1)))]).T
     order = (d1[:, a] + d2[:, b]).argsort(axis=1, kind="stable")[:, :cells]
     return np.take_along_axis(o1[:, a] * len(right) + o2[:, b], order, 1)
 
@@ -70,9 +71,21 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _ranks(vectors: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """For each vector and grid cell, how many cells the vector visits before it."""
-    return np.argsort(traversal(vectors, codebooks, len(codebooks[0]) * len(codebooks[1])), axis=1)
+def _homes(vectors: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The cell that each vector lies in."""
+    return traversal(vectors, codebooks, 1)[:, 0]
+
+
+def visits_before(vectors: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray], cells: np.ndarray) -> np.ndarray:
+    """For each vector and its one of ``cells``, how many cells the vector visits before that."""
+    left, right = codebooks
+    half = vectors.shape[1] // 2
+    d1, d2 = _square_distances(vectors[:, :half], left), _square_distances(vectors[:, half:], right)
+    a, b = np.divmod(cells, len(right))
+    each = np.arange(len(vectors))
+    reach = d1[each, a] + d2[each, b] - 1e-12  # rounding mustn't count the cell itself
+    d2.sort(axis=1)
+    return np.array([np.searchsorted(second, end - first).sum() for first, second, end in zip(d1, d2, reach)], np.int64)
 
 
 def _trial_visits(units: np.ndarray, codebooks: tuple, threshold: float, target: float) -> int:
@@ -85,34 +98,33 @@ def _trial_visits(units: np.ndarray, codebooks: tuple, threshold: float, target:
     away -= (away * units).sum(axis=1, keepdims=True) * units
     away /= np.linalg.norm(away, axis=1, keepdims=True)
     points = threshold * units + max(0.0, 1 - threshold**2) ** 0.5 * away
-    near, far = _ranks(units, codebooks), _ranks(points, codebooks)
     # A link is found if either end visits the other's cell.
-    each = np.arange(len(units))
-    ranks = np.minimum(near[each, far.argmin(axis=1)], far[each, near.argmin(axis=1)])
+    ranks = np.minimum(visits_before(units, codebooks, _homes(points, codebooks)), visits_before(points, codebooks, _homes(units, codebooks)))
     return int(np.quantile(ranks, target, method="higher")) + 1
 
 
 def _sample_visits(valid: DataFrame, codebooks: tuple, sample: tuple, threshold: float, target: float) -> int:
     """Cells to visit to meet ``target`` of the sample's links, however large their groups are."""
     queries, labels, ids = sample
-    ranks = _ranks(queries, codebooks)
-    homes = ranks.argmin(axis=1)
+    homes, cells = _homes(queries, codebooks), len(codebooks[0]) * len(codebooks[1])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(ranks.shape, np.int64)
+        known: dict[int, int] = {}  # how far queries are from cells, as many links lie in one cell
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(at, BLOCK)
                 vectors = unit_vectors(part.column(2))
                 linked = (queries @ vectors.T >= threshold) & (labels[:, None] == part.column(1).to_numpy())
                 query, other = np.nonzero(linked & (ids[:, None] != part.column(0).to_numpy()))
-                if len(query):
-                    met, other = np.unique(other, return_inverse=True)
-                    back = _ranks(vectors[met], codebooks)
-                    rank = np.minimum(ranks[query, back.argmin(axis=1)[other]], back[other, homes[query]])
-                    np.add.at(counts, (query, rank), 1)
-        query, rank = np.nonzero(counts)
-        yield pa.record_batch([pa.array(query), pa.array(rank), pa.array(counts[query, rank])], ["query", "rank", "links"])
+                if not len(query):
+                    continue
+                there, pair = np.unique(query * cells + _homes(vectors, codebooks)[other], return_inverse=True)
+                new = np.array([p for p in there.tolist() if p not in known], np.int64)
+                known.update(zip(new.tolist(), visits_before(queries[new // cells], codebooks, new % cells).tolist()))
+                back, reverse = np.unique(other * cells + homes[query], return_inverse=True)
+                rank = np.minimum(np.array([known[p] for p in there.tolist()])[pair], visits_before(vectors[back // cells], codebooks, back % cells)[reverse])
+                found_at, links = np.unique(query * cells + rank, return_counts=True)
+                yield pa.record_batch([pa.array(found_at // cells), pa.array(found_at % cells), pa.array(links)], ["query", "rank", "links"])
 
     rows = valid.mapInArrow(found, "query bigint, rank bigint, links bigint").groupBy("query", "rank").agg(F.sum("links").alias("links")).toArrow()
     query, rank, links = (rows.column(c).to_numpy() for c in ("query", "rank", "links"))
@@ -153,8 +165,11 @@ def _compare(part: pa.Table, threshold: float) -> pa.RecordBatch:
     vectors, asks = unit_vectors(part.column("embedding").chunk(0)), part.column("asks").to_numpy()
     asking, holding = np.flatnonzero(asks), np.flatnonzero(~asks)
     visits = part.column("visits").chunk(0).flatten().to_numpy().reshape(len(ids), -1)
-    visited = np.zeros((len(ids), visits.max() + 1), bool)
-    visited[np.arange(len(ids))[:, None], visits] = True
+    homes, home = np.unique(home, return_inverse=True)
+    place = np.minimum(np.searchsorted(homes, visits), len(homes) - 1)
+    visited = np.zeros((len(ids), len(homes)), bool)  # of the cells that vectors of this block lie in
+    row, visit = np.nonzero(homes[place] == visits)
+    visited[row, place[row, visit]] = True
     links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for at in range(0, len(asking), BLOCK):
         rows = asking[at : at + BLOCK]
@@ -178,6 +193,7 @@ def near_duplicate_groups(
     vectors: DataFrame,
     threshold: float = 0.93,
     codes: int = 16,
+    cell_rows: int = 200,
     target_recall: float = 0.995,
     sample_rows: int = 20_000,
     sample_queries: int = 4000,
@@ -189,8 +205,9 @@ def near_duplicate_groups(
     ``component_id`` is the smallest ``vec_id`` reachable, and ``kept`` marks the row it names. No
     link below the threshold is reported; about ``target_recall`` of the others are found. Vectors that
     are null or zero, or hold a null, NaN or infinity, have no links, and none have links with vectors
-    of other lengths. For each length, ``codes`` centroids for each half are fitted on at most ``sample_rows`` vectors, and
-    the number of cells to visit on trial links and on the links of ``sample_queries`` vectors. Equal
+    of other lengths. For each length, the centroids of each half are fitted on at most ``sample_rows`` vectors, and
+    the number of cells to visit on trial links and on the links of ``sample_queries`` vectors. There
+    are as many centroids as give cells of ``cell_rows`` vectors on average, at least ``codes``. Equal
     vectors are compared once.
     """
     spark = vectors.sparkSession
@@ -203,7 +220,7 @@ def near_duplicate_groups(
     # Only vectors of one length are compared. Those of length 1 get a zero, so that they have two halves.
     label, padded = F.xxhash64("label", F.size("embedding")), F.when(F.size("embedding") == 1, F.concat("embedding", F.array(F.lit(0.0)).cast(kind))).otherwise(F.col("embedding"))
     distinct = written(distinct.select("hash", "id", "copies", label.alias("label"), padded.alias("embedding")), "distinct-vectors")
-    lengths = [r.length for r in distinct.select(F.size("embedding").alias("length")).distinct().collect()]
+    lengths = dict(map(tuple, distinct.groupBy(F.size("embedding")).count().collect()))
     if not lengths:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     valid = distinct.select("id", "label", "embedding", "copies")
@@ -213,8 +230,8 @@ def near_duplicate_groups(
         own = valid.where(F.size("embedding") == length)
         sample = own.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow().combine_chunks()
         units = unit_vectors(sample.column("embedding").chunk(0))
-        half = length // 2
-        codebooks = train_codebook(units[:, :half], codes), train_codebook(units[:, half:], codes)
+        half, size = length // 2, max(codes, round((lengths[length] / cell_rows) ** 0.5))
+        codebooks = train_codebook(units[:, :half], size), train_codebook(units[:, half:], size)
         queries = units[:sample_queries], *(sample.column(c).to_numpy()[:sample_queries] for c in ("label", "id"))
         trial = _trial_visits(units[:TRIAL_LINKS], codebooks, threshold, target_recall)
         return codebooks, max(trial, _sample_visits(own, codebooks, queries, threshold, target_recall))

@@ -260,6 +260,31 @@ def test_vectors_of_each_length_are_compared(spark):
     assert {r.vec_id: r.component_id for r in found if r.vec_id >= 200} == {200: 200, 201: 200, 202: 202, 203: 203, 204: 203, 205: 205, 206: 206}
 
 
+def test_visits_before_a_cell_follow_the_traversal():
+    vectors = np.random.default_rng(0).normal(size=(200, 8))
+    codebooks = tuple(embedding_dedup.train_codebook(half, codes) for half, codes in ((vectors[:, :4], 9), (vectors[:, 4:], 11)))
+    order = embedding_dedup.traversal(vectors, codebooks, 99)
+    assert (np.sort(order, axis=1) == np.arange(99)).all()
+    assert (embedding_dedup.traversal(vectors, codebooks, 7) == order[:, :7]).all()
+    for n in (0, 1, 50, 98):
+        assert (embedding_dedup.visits_before(vectors, codebooks, order[:, n]) == n).all()
+
+
+def test_finer_grid_finds_the_links(spark):
+    # made-up vectors, each with a partner at a cosine of about 0.95
+    rng = np.random.default_rng(1)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    first = unit(rng.normal(size=(1500, 16)))
+    second = unit(first + 0.32 * unit(rng.normal(size=first.shape)))
+    vectors = np.concatenate([first, second])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"), 0.93, cell_rows=3)
+    want = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+    got = {r.vec_id: r.n_links for r in found.collect()}
+    assert all(got[i] <= n for i, n in enumerate(want))
+    assert sum(got.values()) >= 0.98 * want.sum() > 1000
+
+
 def test_no_valid_embeddings(spark):
     schema = "vec_id bigint, embedding array<float>, label int"
     assert near_duplicate_groups(spark.createDataFrame([], schema)).count() == 0
