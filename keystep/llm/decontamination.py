@@ -11,8 +11,12 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
@@ -26,103 +30,157 @@ from keystep.workers import ship_package
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 
-class SuffixAutomaton:
-    """All runs of words of the added items, and the items that hold each run of ``window`` words."""
+def _words(text: str | None) -> list[bytes]:
+    return _WORD.findall((text or "").encode().lower())
 
-    def __init__(self, items: dict[str, str], window: int):
-        self.window = window
-        self.next: list[dict[bytes, int]] = [{}]
-        self.link, self.length = [-1], [0]
-        words = {item: _WORD.findall(text.encode().lower()) for item, text in items.items()}
-        words = {item: found for item, found in words.items() if found}
-        for found in words.values():
-            last = 0
-            for word in found:
-                last = self._extend(last, word)
-        self.vocabulary = {w for found in words.values() for w in found}
-        self.least = min([window, *map(len, words.values())])
-        self._note_items(words)
 
-    def _state(self, length: int, link: int, after: dict[bytes, int]) -> int:
-        self.length.append(length), self.link.append(link), self.next.append(after)
-        return len(self.length) - 1
+class _GrowingAutomaton:
+    """Suffix automaton to which runs of word numbers are added; state 0 is the empty run.
+
+    Most states are followed by one word only, which arrays hold; dictionaries hold any others.
+    """
+
+    def __init__(self):
+        self.links, self.lengths, self.words, self.targets = (array("i", [x]) for x in (-1, 0, -1, 0))
+        self.others: dict[int, dict[int, int]] = {}
+
+    def after(self, state: int, word: int) -> int:
+        if self.words[state] == word:
+            return self.targets[state]
+        others = self.others.get(state)
+        return others.get(word, 0) if others else 0
+
+    def _lead(self, state: int, word: int, target: int) -> None:
+        if self.words[state] in (-1, word):
+            self.words[state], self.targets[state] = word, target
+        else:
+            self.others.setdefault(state, {})[word] = target
+
+    def _state(self, length: int, link: int, like: int | None = None) -> int:
+        new = len(self.lengths)
+        self.lengths.append(length), self.links.append(link)
+        self.words.append(-1 if like is None else self.words[like])
+        self.targets.append(0 if like is None else self.targets[like])
+        if like in self.others:
+            self.others[new] = dict(self.others[like])
+        return new
 
-    def _split(self, state: int, word: bytes) -> int:
+    def _split(self, state: int, word: int) -> int:
         """The state of the run ``state`` + ``word`` alone, apart from longer runs."""
-        after = self.next[state][word]
-        if self.length[after] == self.length[state] + 1:
+        after = self.after(state, word)
+        if self.lengths[after] == self.lengths[state] + 1:
             return after
-        own = self._state(self.length[state] + 1, self.link[after], dict(self.next[after]))
-        self.link[after] = own
-        while state >= 0 and self.next[state].get(word) == after:
-            self.next[state][word] = own
-            state = self.link[state]
+        own = self._state(self.lengths[state] + 1, self.links[after], after)
+        self.links[after] = own
+        while state >= 0 and self.after(state, word) == after:
+            self._lead(state, word, own)
+            state = self.links[state]
         return own
 
-    def _extend(self, last: int, word: bytes) -> int:
-        if word in self.next[last]:
+    def extend(self, last: int, word: int) -> int:
+        """The state of the run ``last`` + ``word``, where ``last`` is a whole item so far."""
+        if self.after(last, word):
             return self._split(last, word)
-        new = self._state(self.length[last] + 1, 0, {})
-        while last >= 0 and word not in self.next[last]:
-            self.next[last][word] = new
-            last = self.link[last]
+        new = self._state(self.lengths[last] + 1, 0)
+        while last >= 0 and not self.after(last, word):
+            self._lead(last, word, new)
+            last = self.links[last]
         if last >= 0:
-            self.link[new] = self._split(last, word)
+            self.links[new] = self._split(last, word)
         return new
 
-    def _note_items(self, words: dict[str, list[bytes]]) -> None:
-        #: Items that hold the runs of a state, for states of runs as long as a window.
-        self.holders: list[set[str]] = [set() for _ in self.next]
-        #: Items shorter than a window that end in a state, and the next such state by links.
-        self.whole: list[set[str]] = [set() for _ in self.next]
-        for item, found in words.items():
-            state = 0
+    def edges(self) -> np.ndarray:
+        """Rows of state, word and state after it, in order."""
+        words = np.array(self.words)
+        single = np.flatnonzero(words >= 0)
+        others = np.fromiter((x for s, m in self.others.items() for edge in m.items() for x in (s, *edge)), np.int32)
+        rows = np.r_[np.c_[single, words[single], np.array(self.targets)[single]].astype(np.int32), others.reshape(-1, 3)]
+        return rows[np.lexsort((rows[:, 1], rows[:, 0]))]
+
+
+def _flat(numbers: np.ndarray) -> array:
+    """``numbers`` as an array whose single values Python reads fast."""
+    return array("i", numbers.astype(np.int32).tobytes())
+
+
+class SuffixAutomaton:
+    """All runs of words of the added items, and the items that hold each run of ``window`` words.
+
+    Words, states and items are numbers in flat arrays, about 50 bytes for each word of the items.
+    """
+
+    def __init__(self, items: list[tuple[str, str]], window: int):
+        self.window = window
+        self.vocabulary: dict[bytes, int] = {}
+        self.names = [name for name, _ in items]
+        growing, sizes, ends = _GrowingAutomaton(), [], array("i")
+        for _, text in items:
+            last, found = 0, _words(text)
             for word in found:
-                state = self.next[state][word]
-                self.holders[state].add(item)
-            if len(found) < self.window:
-                self.whole[state].add(item)
-        shortest_first = sorted(range(1, len(self.next)), key=self.length.__getitem__)
-        for state in reversed(shortest_first):
-            if self.length[self.link[state]] >= self.window:
-                self.holders[self.link[state]] |= self.holders[state]
-        self.next_whole = [0] * len(self.next)
-        for state in shortest_first:
-            self.next_whole[state] = state if self.whole[state] else self.next_whole[self.link[state]]
+                last = growing.extend(last, self.vocabulary.setdefault(word, len(self.vocabulary)))
+                ends.append(last)
+            sizes.append(len(found))
+        self.least = min([window, *filter(None, sizes)])
+        self.links, self.lengths = growing.links, growing.lengths
+        edges = growing.edges()
+        self.first_edge = _flat(np.searchsorted(edges[:, 0], np.arange(len(self.links) + 1)))
+        self.words, self.targets = _flat(edges[:, 1]), _flat(edges[:, 2])
+        self._note_items(np.array(sizes, np.int64), np.array(ends, np.int64))
+
+    def _note_items(self, sizes: np.ndarray, ends: np.ndarray) -> None:
+        """Note where windows end, given the words of each item and the state behind each word."""
+        links, lengths = np.array(self.links), np.array(self.lengths)
+        item = np.repeat(np.arange(len(sizes)), sizes)
+        place = np.arange(1, len(item) + 1) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        whole = (place == sizes[item]) & (place < self.window)
+        noted = (lengths >= self.window) & (lengths[links] < self.window)
+        noted[ends[whole]] = True
+        nearest = np.where(noted, np.arange(len(links)), np.maximum(links, 0))
+        while (further := nearest[nearest]).tobytes() != nearest.tobytes():
+            nearest = further
+        #: The nearest state by links, itself included, that ends a window or a whole shorter item; else 0.
+        self.nearest = _flat(nearest)
+        ending = whole | (place >= self.window)
+        pairs = np.unique(nearest[ends[ending]] * np.int64(len(sizes) + 1) + item[ending])
+        states, holders = np.divmod(pairs, len(sizes) + 1)
+        #: Items of each such state.
+        self.first_holder, self.holders = _flat(np.searchsorted(states, np.arange(len(links) + 1))), _flat(holders)
 
     def scan(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Merged spans ``(first, past the last)`` of hit words, and the items with occurring windows."""
         spans: list[tuple[int, int]] = []
-        items: set[str] = set()
-
-        def hit(start: int, end: int) -> None:
-            while spans and spans[-1][1] >= start:
-                start = min(start, spans.pop()[0])
-            spans.append((start, end))
-
+        ended: set[int] = set()
+        window, least, links, lengths, nearest = self.window, self.least, self.links, self.lengths, self.nearest
+        first_edge, edge_words, targets = self.first_edge, self.words, self.targets
         known = bytes(map(self.vocabulary.__contains__, words))
         # Shorter runs of known words can't hold a window.
-        for run in re.finditer(b"\x01{%d,}" % self.least, known):
+        for run in re.finditer(b"\x01{%d,}" % least, known):
             state = length = 0
             for i in range(*run.span()):
-                word = words[i]
-                while state and word not in self.next[state]:
-                    state = self.link[state]
-                    length = self.length[state]
-                state = self.next[state].get(word, 0)
-                length = length + 1 if state else 0
-                if length >= self.window:
-                    holder = state
-                    while self.length[self.link[holder]] >= self.window:
-                        holder = self.link[holder]
-                    items |= self.holders[holder]
-                    hit(i - self.window + 1, i + 1)
-                whole = self.next_whole[state if length == self.length[state] else self.link[state]]
-                while whole:
-                    items |= self.whole[whole]
-                    hit(i - self.length[whole] + 1, i + 1)
-                    whole = self.next_whole[self.link[whole]]
-        return spans, items
+                word = self.vocabulary[words[i]]
+                while state:
+                    edge, end = first_edge[state], first_edge[state + 1]
+                    if end - edge > 1:
+                        edge = bisect_left(edge_words, word, edge, end)
+                    if edge < end and edge_words[edge] == word:
+                        state = targets[edge]
+                        break
+                    state = links[state]
+                    length = lengths[state]
+                else:
+                    state = targets[word]  # each word follows the empty run, in order of their numbers
+                length += 1
+                if length < least:
+                    continue
+                holder = nearest[state if length >= window or length == lengths[state] else links[state]]
+                while holder:
+                    ended.add(holder)
+                    start = i + 1 - min(window, lengths[holder])
+                    while spans and spans[-1][1] >= start:
+                        start = min(start, spans.pop()[0])
+                    spans.append((start, i + 1))
+                    holder = nearest[links[holder]]
+        return spans, {self.names[n] for s in ended for n in self.holders[self.first_holder[s] : self.first_holder[s + 1]]}
 
 
 def build_automaton(benchmark: DataFrame, window: int = 10) -> SuffixAutomaton:
@@ -132,11 +190,7 @@ def build_automaton(benchmark: DataFrame, window: int = 10) -> SuffixAutomaton:
     as one item with the windows of each row.
     """
     rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna().distinct().collect()
-    return SuffixAutomaton({(r[0], i): r[1] for i, r in enumerate(rows)}, window)
-
-
-def _words(text: str | None) -> list[bytes]:
-    return _WORD.findall((text or "").encode().lower())
+    return SuffixAutomaton(list(map(tuple, rows)), window)
 
 
 def _pieces(text: str, window: int, size: int) -> Iterator[str]:
@@ -179,33 +233,41 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _with_earlier(automaton: SuffixAutomaton, words: list[bytes], earlier: str | None) -> tuple[list[tuple[int, int]], set[str]]:
+def _with_earlier(automaton: SuffixAutomaton, words: list[bytes], earlier: list[str] | None) -> tuple[list[tuple[int, int]], set[str]]:
     """Spans and item ids of ``words``, together with those that other parts gave, as JSON."""
-    spans, found = automaton.scan(words)
-    items = {item for item, _ in found}
-    if earlier:
-        more, others = json.loads(earlier)
+    spans, items = automaton.scan(words)
+    for more, others in map(json.loads, () if earlier is None else earlier):
         spans, items = _merged([*spans, *map(tuple, more)]), items | set(others)
     return spans, items
 
 
 def _all_but_last(docs: DataFrame, benchmark: DataFrame, window: int, max_chars: int, hits: str) -> tuple[DataFrame, Broadcast]:
     """``docs`` with what all parts of the benchmark but one hit, in column ``hits``, and the
-    automaton of that one. The parts take turns, so a worker holds one automaton at a time."""
+    automaton of that one. The parts take turns, so a worker holds one automaton at a time. What they
+    hit is kept by the texts' hashes, apart from the texts, and joined to them once."""
     context = docs.sparkSession.sparkContext
     *parts, last = benchmark_parts(benchmark, window, max_chars)
-    docs = docs.withColumn(hits, F.lit(None).cast("string"))
+    found = []
     for part in parts:
         shared = context.broadcast(build_automaton(part, window))
 
         @F.pandas_udf("string")
-        def scanned(texts: pd.Series, earlier: pd.Series) -> pd.Series:
-            found = (_with_earlier(shared.value, _words(t), e) for t, e in zip(texts, earlier))
-            return pd.Series([json.dumps([spans, sorted(items)]) if spans else None for spans, items in found], dtype=object)
+        def scanned(texts: pd.Series) -> pd.Series:
+            results = (shared.value.scan(_words(t)) for t in texts)
+            return pd.Series([json.dumps([spans, sorted(items)]) if spans else None for spans, items in results], dtype=object)
 
-        docs = written(docs.withColumn(hits, scanned(F.col("text").cast("string"), F.col(hits))), "benchmark-hits")
+        text = F.col("text").cast("string")
+        hit = docs.select(F.sha2(text, 256).alias("hit_text"), scanned.asNondeterministic()(text).alias("hit")).where("hit IS NOT NULL")
+        found.append(written(hit.groupBy("hit_text").agg(F.first("hit").alias("hit")), "benchmark-hits"))
         shared.destroy()
-    return docs, context.broadcast(build_automaton(last, window))
+    shared = context.broadcast(build_automaton(last, window))
+    if not found:
+        return docs.withColumn(hits, F.lit(None).cast("array<string>")), shared
+    # Each part gives a text once, so a list has at most one entry for each part.
+    key = free_name(docs, "hit_text")
+    by_text = reduce(DataFrame.union, found).groupBy(F.col("hit_text").alias(key)).agg(F.collect_list("hit").alias(hits))
+    keyed = docs.withColumn(key, F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256))
+    return keyed.join(by_text, key, "left").drop(key), shared
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_chars: int = 4_000_000) -> DataFrame:
@@ -246,7 +308,7 @@ def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int =
     result, hits = free_name(docs, "cleaned"), free_name(docs, "hits")
     docs, shared = _all_but_last(docs, benchmark, window, max_chars, hits)
 
-    def clean(text: str | None, earlier: str | None) -> tuple[str | None, bool]:
+    def clean(text: str | None, earlier: list[str] | None) -> tuple[str | None, bool]:
         words = _words(text)
         spans, _ = _with_earlier(shared.value, words, earlier)
         if not spans:
