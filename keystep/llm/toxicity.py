@@ -1,11 +1,12 @@
 """Toxicity scores from a weighted finite-state grammar of clauses.
 
-A lexicon transducer turns the words of a clause into symbols: insult, threat, target, negation,
-reported speech, or other. Five small transducers read these symbols, each tracking one thing. Their
-composition is one automaton whose state at the end of a clause says whether the clause insults or
-threatens, whether it does so to somebody, and whether it is negated or reported. Each such kind of
-clause has a weight, and a text's score follows from the weights of its matched clauses. Isolated
-words score nothing by themselves: an insult counts as the clause it stands in.
+A lexicon turns the words of a clause into symbols: insult, harm, intent, target, negation, reported
+speech, or other. A cascade of small transducers rewrites them in the order of the words: negations
+deny what follows them, intent, harm and a target make a threat, and reported speech takes the edge
+off what it reports. Their composition is one automaton whose state at the end of a clause gives its
+kind: denied, reported, insult or threat, each with or without somebody it is aimed at. Each kind has a
+weight, and a text's score follows from the weights of its matched clauses. Isolated words score
+nothing by themselves: an insult counts as the clause it stands in.
 
 The grammar is given; the insults' stems beyond a short seed list, their strength, and the weights
 of the kinds of clause are learned from labelled documents.
@@ -32,42 +33,93 @@ from keystep.workers import ship_package
 
 # Words of each class in English, German, French and Spanish. Insults match longer words that they begin, too.
 INSULTING = ("idiot", "moron", "stupid", "dummkopf", "trottel", "imbécil", "imbécile", "connard", "estúpid")
-THREATENING = ("kill you", "hurt you", "destroy you", "beat you up", "bring dich um", "mach dich fertig", "vais te tuer", "te voy a matar")
-TARGETS = frozenset("you your yours he she they him her them du dich dir ihr euch er sie tu toi te vous il elle ils tú ti usted él ella ellos".split())
-NEGATIONS = frozenset("not no never don't isn't aren't nicht kein keine nie pas jamais aucun nunca jamás ningún".split())
-REPORTS = frozenset("said says called wrote claimed sagte sagt nannte schrieb dit disait appelé dijo dice llamó escribió".split())
-
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
-
-# Each transducer is a table of (state, symbol) to next state; other symbols leave the state as it is.
-INSULTS = {(0, INSULT): 1}
-THREATS = {(0, THREAT): 1}
-AIMED = {(0, TARGET): 1}
-NEGATED = {(0, NEGATION): 1}
-REPORTED = {(0, REPORT): 1}
-
-
-def compose(*transducers: dict[tuple[int, int], int]) -> dict[tuple[int, int], int]:
-    """The automaton that runs ``transducers`` side by side; state ``n`` of the i-th is bit i."""
-    table, open_states, seen = {}, [(0,) * len(transducers)], set()
-    number = lambda states: sum(s << i for i, s in enumerate(states))
-    while open_states:
-        states = open_states.pop()
-        if states in seen:
-            continue
-        seen.add(states)
-        for symbol in range(6):
-            after = tuple(t.get((s, symbol), s) for t, s in zip(transducers, states))
-            table[number(states), symbol] = number(after)
-            open_states.append(after)
-    return table
-
-
-CLAUSES = compose(INSULTS, THREATS, AIMED, NEGATED, REPORTED)
+HARMING = ("kill", "hurt", "destroy", "beat", "umbringen", "töten", "verprügeln", "tuer", "frapper", "matar", "pegar")
+#: Threats whose verb is in two parts.
+THREATENING = ("bring dich um", "bringe dich um", "mach dich fertig", "mache dich fertig")
+OTHER, INSULT, HARM, INTENT, TARGET, OBJECT, NEGATION, REPORT, TURN, THREAT, DENIED, REPORTED = range(12)
+LEXICON = {
+    word: symbol
+    for symbol, words in {
+        TARGET: "you your yours he she they him her them du dir ihr er sie tu toi il elle ils tú ti usted él ella ellos",
+        OBJECT: "dich euch ihn te vous os",
+        INTENT: "will i'll we'll gonna going want werde werden wollen vais allons veux voy vamos quiero",
+        NEGATION: "not no never don't won't isn't aren't nicht kein keine nie pas jamais aucun nunca jamás ningún",
+        REPORT: "said says called wrote claimed sagte sagt nannte schrieb dit disait appelé dijo dice llamó escribió",
+        TURN: "but aber sondern mais pero sino",
+    }.items()
+    for word in words.split()
+}
+
+# Each transducer maps (state, symbol) to (next state, symbol that the next transducer reads). Symbols
+# without an entry are passed on, and leave the state as it is.
+Transducer = dict[tuple[int, int], tuple[int, int]]
+
+#: A negation denies the insults and harm after it, up to a "but". It doesn't reach an insult right
+#: behind its target, which calls somebody names: "not now you idiot".
+NEGATIONS: Transducer = {
+    (0, NEGATION): (1, OTHER),
+    (1, INSULT): (1, DENIED),
+    (1, HARM): (1, OTHER),
+    (1, TURN): (0, OTHER),
+    (1, TARGET): (2, TARGET),
+    (2, HARM): (1, OTHER),
+    (2, TURN): (0, OTHER),
+    **{(2, symbol): (1, symbol) for symbol in (OTHER, INSULT, INTENT, OBJECT, NEGATION, REPORT, THREAT)},
+}
+#: A threat is an intent, then harm, then whom it is for: "will kill you". Pronouns that are always
+#: objects may stand before the verb: "werde dich umbringen", "te voy a matar".
+THREATS: Transducer = {
+    (0, INTENT): (1, OTHER),
+    (0, OBJECT): (2, OBJECT),
+    (1, OBJECT): (3, OBJECT),
+    (2, INTENT): (3, OTHER),
+    (3, HARM): (3, THREAT),
+    (1, HARM): (4, OTHER),
+    (4, TARGET): (1, THREAT),
+    (4, OBJECT): (1, THREAT),
+}
+#: What is said to have been said weighs less, and if it was denied, nothing.
+REPORTS: Transducer = {
+    (0, REPORT): (1, OTHER),
+    (1, INSULT): (1, REPORTED),
+    (1, THREAT): (1, REPORTED),
+    (1, DENIED): (1, OTHER),
+}
+#: The state is the worst that the clause has said so far, from nothing to a threat.
+WORST: Transducer = {(state, symbol): (max(state, rank), symbol) for state in range(5) for rank, symbol in enumerate((DENIED, REPORTED, INSULT, THREAT), 1)}
+AIMED: Transducer = {(0, symbol): (1, symbol) for symbol in (TARGET, OBJECT, THREAT)}
+
+
+def compose(*transducers: Transducer) -> tuple[list[list[tuple[int, int]]], list[tuple[int, ...]]]:
+    """The transducer in which each of ``transducers`` reads what the one before it writes.
+
+    Returns, for each state and symbol, the next state and the last one's output, and for each state
+    those of ``transducers``. State 0 is the start.
+    """
+    states = [(0,) * len(transducers)]
+    numbers, table = {states[0]: 0}, []
+    for now in states:  # grows as states are reached
+        row = []
+        for symbol in range(12):
+            after = []
+            for state, transducer in zip(now, transducers):
+                state, symbol = transducer.get((state, symbol), (state, symbol))
+                after.append(state)
+            if tuple(after) not in numbers:
+                numbers[tuple(after)] = len(states)
+                states.append(tuple(after))
+            row.append((numbers[tuple(after)], symbol))
+        table.append(row)
+    return table, states
+
+
+CLAUSES, _STATES = compose(NEGATIONS, THREATS, REPORTS, WORST, AIMED)
+#: Kinds of clause: denied, reported, insult and threat, each without and with a target.
+KINDS = 8
+#: The kind of a clause that ends in a state; below 0 if it matches nothing.
+KIND_OF = [2 * (worst - 1) + aimed if worst else -1 for *_, worst, aimed in _STATES]
 _CLAUSE_END = re.compile(r"[.,!?;:\n]")
 _WORD = re.compile(r"[^\W\d_][\w'’]*")
-#: Kinds of clause: the states' bits for threat, aimed, negated and reported.
-KINDS = 16
 
 
 @dataclass
@@ -78,8 +130,8 @@ class ToxicityModel:
     """
 
     insults: dict[str, float] = field(default_factory=lambda: {form: 1.0 for w in INSULTING for form in (w, f"{w}-")})
-    #: By kind; aimed clauses count for more, negated and reported ones for less, until labels say otherwise.
-    weights: list[float] = field(default_factory=lambda: [(2.0, 5.0)[k & 1] * 1.5 ** (k >> 1 & 1) * 0.5 ** ((k >> 2 & 1) + (k >> 3 & 1)) for k in range(KINDS)])
+    #: By kind, until labels say otherwise.
+    weights: list[float] = field(default_factory=lambda: [w * aimed for w in (0.5, 1.0, 2.0, 5.0) for aimed in (1.0, 1.5)])
     bias: float = -1.5
 
 
@@ -89,7 +141,7 @@ class ClauseScorer:
     def __init__(self, model: ToxicityModel):
         self.model, self.weights = model, np.array(model.weights)
         self.stems = ahocorasick.Automaton()
-        forms = {f: (INSULT, s) for f, s in model.insults.items()} | dict.fromkeys(THREATENING, (THREAT, 1.0))
+        forms = {f: (INSULT, s) for f, s in model.insults.items()} | dict.fromkeys(HARMING, (HARM, 0.0)) | dict.fromkeys(THREATENING, (THREAT, 0.0))
         for stem in {f.rstrip("-") for f in forms}:
             self.stems.add_word(stem, (len(stem), forms.get(stem), forms.get(f"{stem}-")))
         self.stems.make_automaton()
@@ -114,14 +166,11 @@ class ClauseScorer:
             symbols = {p: (symbol, strength) for p, symbol, strength in hits[first : bisect_left(places, done)]}
             state, total = 0, 0.0
             for m in _WORD.finditer(text, start, done):
-                symbol, strength = symbols.get(m.start(), (OTHER, 0.0))
-                if symbol == OTHER:
-                    word = m[0]
-                    symbol = TARGET if word in TARGETS else NEGATION if word in NEGATIONS else REPORT if word in REPORTS else OTHER
-                total += strength
-                state = CLAUSES[state, symbol]
-            if state & 3:
-                kinds[state >> 1] += total
+                symbol, strength = symbols.get(m.start()) or (LEXICON.get(m[0], OTHER), 0.0)
+                state, written_symbol = CLAUSES[state][symbol]
+                total += strength + (written_symbol == THREAT)
+            if (kind := KIND_OF[state]) >= 0:
+                kinds[kind] += total
         return kinds
 
     def score(self, text: str | None) -> float:

@@ -354,3 +354,17 @@ def test_negation_reaches_no_further_than_its_clause():
     # made-up sentences for the test
     score = ClauseScorer(ToxicityModel()).score
     assert score("You are not kind, you idiot") > 0.5 > max(map(score, ("You are not an idiot", "idiot")))
+
+
+def test_word_order_decides_what_a_clause_means():
+    # made-up sentences for the test
+    score = ClauseScorer(ToxicityModel()).score
+    insult, threat, nothing = score("You are an idiot"), score("I will kill you"), score("")
+    for same in ("You idiot never listen", "You are not kind but an idiot", "It is not now you idiot"):
+        assert score(same) == insult
+    for same in ("We will never rest and kill you", "You will kill the lights", "The cold can kill you", "They said he is no idiot"):
+        assert score(same) == nothing
+    for same in ("Ich werde dich umbringen", "Je vais te tuer", "Te voy a matar", "Ich bringe dich um"):
+        assert score(same) == threat
+    assert nothing < score("You are not an idiot") < score("He said you are an idiot") < insult < threat
+    assert score("You are an idiot they said") == insult
