@@ -378,3 +378,26 @@ def test_walk_step_sizes(spark, visits):
     assert got == [(1, "account", 4, 4), (2, "seen", 5, 2), (3, "item", 6, 2)]
     assert [tuple(r)[4:] for r in walk_step_sizes(catalog, {"visits": visits.limit(0)}).collect()] == [(0, 0)] * 3
     assert walk_step_sizes(catalog, {"absent": visits}).count() == 0
+
+
+def test_repeated_keys_are_held_once_until_they_are_written(spark, scratch):
+    from keystep.operators.joins import extend_tallied, repeat_records
+
+    keys = spark.range(0, 2500).selectExpr("CAST(NULL AS bigint) AS account")
+    table = spark.createDataFrame([(None, 1), (None, 2), (None, 2), (3, 4)], "account bigint, item bigint")
+    tallied = extend_tallied(keys, table, "item")
+    assert sorted(map(tuple, tallied.collect())) == [(None, 1, 2500), (None, 2, 2500)]
+    assert repeat_records(tallied).count() == extend_keys(keys, table, "item").count() == 5000
+    write_batches(tallied.withColumn("batch", F.lit(1)), f"{scratch}/out", 3)
+    lines = read_batches(spark, f"{scratch}/out").groupBy("batch_dir", "value").count().collect()
+    assert sorted(map(tuple, lines)) == [("1", '{"account":null,"item":1}', 2500), ("1", '{"account":null,"item":2}', 2500)]
+    assert sorted(os.listdir(f"{scratch}/out")) == ["0", "1", "2"]
+
+
+def test_batches_take_two_jobs_however_many_they_are(spark, scratch):
+    tracker, group = spark.sparkContext.statusTracker(), "many-batches"
+    spark.sparkContext.setJobGroup(group, group)
+    write_batches(spark.range(0, 60).select("id", F.col("id").alias("batch")), f"{scratch}/out", 60)
+    jobs = len(tracker.getJobIdsForGroup(group))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 10 and len(os.listdir(f"{scratch}/out")) == 60
