@@ -33,7 +33,7 @@ from pyspark.sql.datasource import (
 )
 
 from keystep.operators.keys import ranges_from_bounds
-from keystep.sources.database import MAX_CONNECTIONS, DbApiSource, arrow_stream
+from keystep.sources.database import MAX_CONNECTIONS, DbApiSource, arrow_stream, dbapi_key_bounds
 from keystep.workers import ship_package
 
 _EPOCH = dt.datetime(1970, 1, 1)
@@ -68,22 +68,15 @@ class WalkReader(DataSourceReader):
                     self.conditions.append((name, f"{self.source.ident(name)} IN ({marks})", list(f.value)))
             yield f
 
-    def _query(self, select: str, conditions: list[tuple[str, str, list]]) -> tuple[str, list]:
-        where = " AND ".join(sql for _, sql, _ in conditions)
-        values = [self.source.to_db(v) for _, _, values in conditions for v in values]
-        return f"SELECT {select} FROM {self.source.ident(self.table)}" + (f" WHERE {where}" if where else ""), values
+    def _where(self, conditions: list[tuple[str, str, list]]) -> tuple[str, list]:
+        return " AND ".join(sql for _, sql, _ in conditions), [self.source.to_db(v) for _, _, values in conditions for v in values]
 
     def partitions(self) -> list[KeyRange]:
         """Equal ranges between the least and greatest leading key that the filters leave."""
         first = self.schema[0]
-        key, is_time = self.source.ident(first.name), isinstance(first.dataType, T.TimestampNTZType)
-        own = [c for c in self.conditions if c[0] == first.name]
-        ends = []
-        with closing(self.source.connect()) as connection:
-            for end in ("MIN", "MAX"):  # asked for one at a time, each is a single seek in the index
-                cursor = connection.cursor()
-                cursor.execute(*self._query(f"{end}({key})", own))
-                ends.append(self.source.from_db(cursor.fetchone()[0], first.dataType))
+        is_time = isinstance(first.dataType, T.TimestampNTZType)
+        where, values = self._where([c for c in self.conditions if c[0] == first.name])
+        ends = [self.source.from_db(v, first.dataType) for v in dbapi_key_bounds(self.source, self.table, first.name, where, values)]
         if ends[0] is None:
             return [KeyRange(None, None)]
         low, high = [(e - _EPOCH) // dt.timedelta(microseconds=1) if is_time else int(e) for e in ends]
@@ -100,7 +93,8 @@ class WalkReader(DataSourceReader):
             cursor = connection.cursor()
             # The database might take texts for equal that aren't, and leave some out.
             distinct = "" if any(isinstance(f.dataType, T.StringType) for f in self.schema) else "DISTINCT "
-            cursor.execute(*self._query(distinct + ", ".join(map(self.source.ident, names)), [span, *self.conditions]))
+            where, values = self._where([span, *self.conditions])
+            cursor.execute(f"SELECT {distinct}{', '.join(map(self.source.ident, names))} FROM {self.source.ident(self.table)} WHERE {where}", values)
             yield from arrow_stream(cursor, names, [f.dataType for f in self.schema], self.source)
 
 

@@ -66,3 +66,13 @@ def test_filters_reach_the_database(spark, stored):
     assert [column for column, _, _ in reader.conditions] == ["account"]  # texts may be compared otherwise
     found = [row for part in reader.partitions() for batch in reader.read(part) for row in batch.column(0).to_pylist()]
     assert found and min(found) > 5
+
+
+def test_ranges_come_from_seeks(spark, monkeypatch):
+    from keystep.sources import walk_format
+
+    asked = []
+    monkeypatch.setattr(walk_format, "dbapi_key_bounds", lambda *given: asked.append(given[1:]) or (3, 9))
+    reader = walk_format.WalkReader(walk_format.DbApiSource(), "visits", StructType.fromDDL("account bigint"), 3)
+    assert [(r.least, r.greatest) for r in reader.partitions()] == [(3, 4), (5, 6), (7, 8), (9, 9)]
+    assert asked == [("visits", "account", "", [])]
