@@ -25,14 +25,18 @@ def snapshot_tuples(versions: DataFrame, transactions: DataFrame, columns: Seque
     """
     commits = transactions.where(F.col("committed_at") <= F.lit(at))
     tuples = [quoted(c) for c in columns]
-    return (
-        versions.where(tuples[0].isNotNull())
-        .select(*tuples, "created_tx", "deleted_tx")
-        .join(commits.select(F.col("tx_id").alias("_created")), F.col("created_tx") == F.col("_created"), "left_semi")
-        .join(commits.select(F.col("tx_id").alias("_deleted")), F.col("deleted_tx") == F.col("_deleted"), "left_anti")
-        .select(*tuples)
-        .distinct()
-    )
+    rows = versions.where(tuples[0].isNotNull()).select(*tuples, "created_tx", "deleted_tx")
+    lasting, ended = _by_end(rows.join(commits.select(F.col("tx_id").alias("_created")), F.col("created_tx") == F.col("_created"), "left_semi"))
+    kept = ended.join(commits.select(F.col("tx_id").alias("_deleted")), F.col("deleted_tx") == F.col("_deleted"), "left_anti")
+    return lasting.select(*tuples).union(kept.select(*tuples)).distinct()
+
+
+def _by_end(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The versions that no transaction ended, and the others.
+
+    Most versions have no ``deleted_tx``. Joined by it, they would all meet in one task.
+    """
+    return versions.where(F.col("deleted_tx").isNull()), versions.where(F.col("deleted_tx").isNotNull())
 
 
 def snapshot_delta(
@@ -44,27 +48,21 @@ def snapshot_delta(
     ``tx_id`` and ``committed_at`` (NULL if rolled back or still open). As in a walk, rows whose first
     column is NULL belong to no snapshot; elsewhere NULL is one value. A tuple is ``added`` if only the
     ``later`` snapshot has it and ``removed`` if only the ``earlier`` one has it.
-
-    Versions without a ``deleted_tx`` share one join key; Spark splits that partition, as the left
-    side of an outer join may be split.
     """
     commits = transactions.where(F.col("committed_at") <= F.lit(later))
     by_earlier = F.col("committed_at") <= F.lit(earlier)
     created = commits.select(F.col("tx_id").alias("_created"), by_earlier.alias("_created_early"))
     deleted = commits.select(F.col("tx_id").alias("_deleted"), by_earlier.alias("_deleted_early"))
     tuples = [quoted(c) for c in columns]
-    seen = (
-        versions.where(tuples[0].isNotNull())
-        .select(*tuples, "created_tx", "deleted_tx")
-        .join(created, F.col("created_tx") == F.col("_created"))
-        .join(deleted, F.col("deleted_tx") == F.col("_deleted"), "left")
-        .select(
-            *tuples,
-            (F.col("_created_early") & ~F.coalesce("_deleted_early", F.lit(False))).alias("_before"),
-            F.col("_deleted").isNull().alias("_after"),
-        )
-        .where("_before OR _after")
+    rows = versions.where(tuples[0].isNotNull()).select(*tuples, "created_tx", "deleted_tx")
+    lasting, ended = _by_end(rows.join(created, F.col("created_tx") == F.col("_created")))
+    ended = ended.join(deleted, F.col("deleted_tx") == F.col("_deleted"), "left").select(
+        *tuples,
+        (F.col("_created_early") & ~F.coalesce("_deleted_early", F.lit(False))).alias("_before"),
+        F.col("_deleted").isNull().alias("_after"),
     )
+    lasting = lasting.select(*tuples, F.col("_created_early").alias("_before"), F.lit(True).alias("_after"))
+    seen = lasting.union(ended.where("_before OR _after"))
     held = seen.groupBy(*tuples).agg(F.bool_or("_before").alias("_before"), F.bool_or("_after").alias("_after"))
     change = F.when(F.col("_after"), ADDED).otherwise(REMOVED)
     return held.where("_before != _after").select(*tuples, change.alias("change"))

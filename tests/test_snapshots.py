@@ -61,3 +61,14 @@ def test_restore_times(spark):
     before_epoch = spark.createDataFrame([(1, dt.datetime(1969, 12, 31, 23, 59, 58))], schema)
     exact = spark.createDataFrame([(1, dt.datetime(1969, 12, 31, 23, 59, 58, 250_000))], schema)
     assert restore_times(before_epoch, exact, "seen").count() == 1
+
+
+def test_lasting_versions_are_not_joined_by_the_missing_end(spark):
+    versions = spark.createDataFrame([(1, 1, None), (2, 1, 2)], "a bigint, created_tx bigint, deleted_tx bigint")
+    transactions = spark.createDataFrame([(1, dt.datetime(2020, 1, 1)), (2, dt.datetime(2020, 1, 3))], "tx_id bigint, committed_at timestamp_ntz")
+    early, late = dt.datetime(2020, 1, 2), dt.datetime(2020, 1, 4)
+    assert snapshot_delta(versions, transactions, ["a"], early, late).collect() == [(2, "removed")]
+    assert snapshot_tuples(versions, transactions, ["a"], late).collect() == [(1,)]
+    for result in (snapshot_delta(versions, transactions, ["a"], early, late), snapshot_tuples(versions, transactions, ["a"], late)):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert "isnull(deleted_tx" in plan and "isnotnull(deleted_tx" in plan
