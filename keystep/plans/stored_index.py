@@ -73,11 +73,12 @@ class StoredIndex:
         return keys.join(tuples, (F.col("_place") == F.col("_there")) & same).select(*names, added, copies).drop("_copy")
 
 
-def store_index(table: DataFrame, keys: Sequence[str], column: str, path: str, buckets: int, part_rows: int = 1_000_000) -> StoredIndex:
+def store_index(table: DataFrame, keys: Sequence[str], column: str, path: str, buckets: int, part_rows: int = 10_000) -> StoredIndex:
     """Store the distinct tuples of ``keys`` and ``column`` in the new folder ``path``.
 
     Choose ``buckets`` so that one fits into a task's memory. A key with more than ``part_rows``
-    values is cut into parts of about that size.
+    values is cut into parts of about that size, which different tasks extend. A part should be small, as a key
+    record that comes thousands of times makes as many rows of each value.
     """
     spark = table.sparkSession
     refuse_existing(spark, path)
