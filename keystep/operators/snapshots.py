@@ -23,7 +23,7 @@ def snapshot_tuples(versions: DataFrame, transactions: DataFrame, columns: Seque
     The tables and the treatment of NULL are those of :func:`snapshot_delta`. What commits later
     changes nothing, however early its transaction began, so the snapshot can be read in many steps.
     """
-    commits = transactions.where(F.col("committed_at") <= F.lit(at))
+    commits = transactions.where(F.col("committed_at") <= F.lit(at)).hint("shuffle_hash")  # a merge would sort all versions
     tuples = [quoted(c) for c in columns]
     rows = versions.where(tuples[0].isNotNull()).select(*tuples, "created_tx", "deleted_tx")
     lasting, ended = _by_end(rows.join(commits.select(F.col("tx_id").alias("_created")), F.col("created_tx") == F.col("_created"), "left_semi"))
@@ -49,7 +49,7 @@ def snapshot_delta(
     column is NULL belong to no snapshot; elsewhere NULL is one value. A tuple is ``added`` if only the
     ``later`` snapshot has it and ``removed`` if only the ``earlier`` one has it.
     """
-    commits = transactions.where(F.col("committed_at") <= F.lit(later))
+    commits = transactions.where(F.col("committed_at") <= F.lit(later)).hint("shuffle_hash")  # as in snapshot_tuples
     by_earlier = F.col("committed_at") <= F.lit(earlier)
     created = commits.select(F.col("tx_id").alias("_created"), by_earlier.alias("_created_early"))
     deleted = commits.select(F.col("tx_id").alias("_deleted"), by_earlier.alias("_deleted_early"))

@@ -72,3 +72,12 @@ def test_lasting_versions_are_not_joined_by_the_missing_end(spark):
     for result in (snapshot_delta(versions, transactions, ["a"], early, late), snapshot_tuples(versions, transactions, ["a"], late)):
         plan = result._jdf.queryExecution().optimizedPlan().toString()
         assert "isnull(deleted_tx" in plan and "isnotnull(deleted_tx" in plan
+
+
+def test_versions_are_joined_with_their_transactions_without_sorting_them(spark):
+    versions = spark.createDataFrame([(1, 1, None), (2, 1, 2)], "a bigint, created_tx bigint, deleted_tx bigint")
+    transactions = spark.createDataFrame([(1, dt.datetime(2020, 1, 1)), (2, dt.datetime(2020, 1, 3))], "tx_id bigint, committed_at timestamp_ntz")
+    early, late = dt.datetime(2020, 1, 2), dt.datetime(2020, 1, 4)
+    for result in (snapshot_delta(versions, transactions, ["a"], early, late), snapshot_tuples(versions, transactions, ["a"], late)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
