@@ -369,7 +369,7 @@ def test_staged_batches_have_few_files(spark, scratch, monkeypatch):
     monkeypatch.setattr(keysets, "scratch_path", lambda *_: staged)
     rows = spark.range(0, 4000, 1, 8).select("id", (F.col("id") % 50).alias("batch"))
     keysets.write_batches(rows, f"{scratch}/out", 50)
-    assert sum(f.endswith(".parquet") for _, _, files in os.walk(staged) for f in files) == 50
+    assert sum(f.endswith(".parquet") for _, _, files in os.walk(staged) for f in files) == 1
 
 
 def test_walk_step_sizes(spark, visits):
@@ -401,3 +401,15 @@ def test_batches_take_two_jobs_however_many_they_are(spark, scratch):
     jobs = len(tracker.getJobIdsForGroup(group))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert jobs < 10 and len(os.listdir(f"{scratch}/out")) == 60
+
+
+def test_staged_batches_need_no_folder_each(spark, scratch, monkeypatch):
+    from keystep.sources import keysets
+
+    staged = []
+    monkeypatch.setattr(keysets, "delete_own", lambda _, path: staged.append(path))
+    rows = spark.range(0, 90, 1, 3).selectExpr("id AS item", "id div 3 AS batch")
+    assert write_batches(rows, f"{scratch}/many", 31) == [str(b).zfill(2) for b in range(31)]
+    assert not [name for path in staged if "staged" in path for name in os.listdir(path.removeprefix("file:")) if name.startswith("batch=")]
+    assert read_batches(spark, f"{scratch}/many").groupBy("batch_dir").count().where("count = 3").count() == 30
+    assert os.path.exists(f"{scratch}/many/30/_SUCCESS")
